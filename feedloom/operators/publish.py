@@ -116,8 +116,10 @@ def publish_directory(catalog: DataFrame, as_of: int, layout: Column | None = No
                                           F.col("seq").cast("int").alias("seq"), "text"))
 
 
-DIRECTORY_ORDER = [F.col("part"), F.col("section"), F.col("sort_key").asc_nulls_first(),
-                   F.col("record_key").asc_nulls_first(), F.col("seq")]
+def directory_order() -> list[Column]:
+    """Order of the directory lines: part, section, name order, record, line number."""
+    return [F.col("part"), F.col("section"), F.col("sort_key").asc_nulls_first(),
+            F.col("record_key").asc_nulls_first(), F.col("seq")]
 
 
 def project_outlines(catalog: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def publish_directory(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     """The Markdown directory as ordered lines, also written as ordered text parts."""
     lines = ops.publish_directory(catalog(spark, tables_dir), parse_instant(as_of))
     path = storage.snapshot_path(spark, "publish_directory", tables_dir, parse_instant(as_of))
-    storage.write_lines(lines, "text", ops.DIRECTORY_ORDER, path)
+    storage.write_lines(lines, "text", ops.directory_order(), path)
     return lines
 
 

@@ -14,7 +14,7 @@ from feedloom.sources.files import scan_files
 
 CATALOG_EXTENSIONS = (".json",)
 
-_ZERO = {"string": F.lit(""), "bigint": F.lit(0).cast("bigint"), "boolean": F.lit(False)}
+_ZERO = {"string": "", "bigint": 0, "boolean": False}
 _TYPES = {"name": "string", "slug": "string", "website": "string", "index_id": "bigint",
           "rss_feed": "string", "spotify": "string", "description": "string",
           "episode_count": "bigint", "latest_published": "bigint", "archive": "boolean",
@@ -39,12 +39,12 @@ def catalog_columns(v: Column) -> list[Column]:
             cols.append(_field(v, path, "array<string>").alias("tags"))
         elif col == "weekly_downloads_avg":
             cols.append(F.struct(
-                F.coalesce(_field(v, path + ".value", "bigint"), _ZERO["bigint"]).alias("value"),
-                F.coalesce(_field(v, path + ".updated", "string"), _ZERO["string"]).alias("updated"),
+                F.coalesce(_field(v, path + ".value", "bigint"), F.lit(0).cast("bigint")).alias("value"),
+                F.coalesce(_field(v, path + ".updated", "string"), F.lit("")).alias("updated"),
             ).alias(col))
         else:
             typ = _TYPES[col]
-            cols.append(F.coalesce(_field(v, path, typ), _ZERO[typ]).alias(col))
+            cols.append(F.coalesce(_field(v, path, typ), F.lit(_ZERO[typ]).cast(typ)).alias(col))
     return cols
 
 
