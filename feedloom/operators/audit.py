@@ -32,7 +32,8 @@ def catalog_audit(catalog: DataFrame) -> DataFrame:
         _rule("updated_format", (updated != "") & ~valid_date, updated),
         _rule("tags_missing", F.col("tags").isNull() | (F.size("tags") == 0), F.lit("")),
     )
-    return (catalog.select("record_key", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("r"))
+    return (catalog.select("record_key", F.explode_outer(F.filter(rules, lambda r: r.isNotNull())).alias("r"))
+            .where(F.col("r").isNotNull())
             .select("record_key", "r.rule", "r.value"))
 
 

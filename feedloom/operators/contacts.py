@@ -124,10 +124,11 @@ def attach_feed_documents(records: DataFrame, documents: DataFrame) -> DataFrame
 
 def contact_candidates(records: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per candidate address of each record's parsed document."""
-    per_doc = candidates(documents.where(F.col("error").isNull())).select("rss_feed", "candidates")
+    per_doc = candidates(documents).select("rss_feed", "candidates")
     return (filter_with_feed(records).select("record_key", "rss_feed")
             .join(per_doc, "rss_feed")
-            .select("record_key", F.inline("candidates")))
+            .select("record_key", F.inline_outer("candidates"))
+            .where(F.col("email").isNotNull()))
 
 
 def extract_contacts(records: DataFrame, documents: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def render_entries(catalog: DataFrame, as_of: int, layout: Column | None = None)
     ``layout`` may replace the block with any array<string> column expression.
     """
     lines = entry_lines(as_of) if layout is None else layout
-    return (catalog.select("record_key", F.posexplode(lines).alias("seq", "text"))
+    return (catalog.select("record_key", F.posexplode_outer(lines).alias("seq", "text"))
+            .where(F.col("seq").isNotNull())
             .select("record_key", F.col("seq").cast("int").alias("seq"), "text"))
 
 
@@ -111,8 +112,8 @@ def publish_directory(catalog: DataFrame, as_of: int, layout: Column | None = No
                    F.lit(0).alias("seq"), "text"))
     lines = entry_lines(as_of) if layout is None else layout
     entries = sorted_catalog.select(F.lit(1).alias("part"), "section", "sort_key", "record_key",
-                                    F.posexplode(lines).alias("seq", "text"))
-    return toc.unionByName(entries.select("part", "section", "sort_key", "record_key",
+                                    F.posexplode_outer(lines).alias("seq", "text"))
+    return toc.unionByName(entries.where(F.col("seq").isNotNull()).select("part", "section", "sort_key", "record_key",
                                           F.col("seq").cast("int").alias("seq"), "text"))
 
 

@@ -62,8 +62,8 @@ def distinct_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One author name per (record, address) from structured mentions, the last one winning."""
-    return (contacts(spark, tables_dir).select("record_key", F.inline("authors"))
-            .select("record_key", "email", "name"))
+    return (contacts(spark, tables_dir).select("record_key", F.inline_outer("authors"))
+            .where(F.col("email").isNotNull()).select("record_key", "email", "name"))
 
 
 def contact_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def contact_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact addresses found in episode descriptions, with their number of matches per episode."""
     e = episodes(spark, tables_dir).where(F.col("description").isNotNull())
-    found = e.select("episode_id", F.explode(find_emails(F.col("description"))).alias("email"))
+    found = (e.select("episode_id", F.explode_outer(find_emails(F.col("description"))).alias("email"))
+             .where(F.col("email").isNotNull()))
     return found.groupBy("episode_id", "email").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -77,7 +77,7 @@ def decode_feed_documents(feed_documents: DataFrame) -> DataFrame:
 
 def head_items(documents: DataFrame, n: int = 3) -> DataFrame:
     """The first n items of each parsed document in document order, numbered from 0."""
-    return (documents.where(F.col("error").isNull())
-            .select("rss_feed", F.posexplode(F.slice("items", 1, n)).alias("item_pos", "it"))
+    return (documents.select("rss_feed", F.posexplode_outer(F.slice("items", 1, n)).alias("item_pos", "it"))
+            .where(F.col("item_pos").isNotNull())
             .select("rss_feed", F.col("item_pos").cast("int").alias("item_pos"), "it.author",
                     "it.itunes_author", "it.description"))

@@ -29,7 +29,7 @@ def decode_lookups(lookups: DataFrame) -> DataFrame:
 
     Also returns ``reason`` for error rows.
     """
-    v = F.when(F.col("http_status") == 200, F.try_parse_json("body"))
+    v = F.col("v")
     feed_map = F.try_variant_get(v, "$.feed", "map<string,variant>")
     feed_list = F.try_variant_get(v, "$.feed", "array<variant>")
     feed_any = F.try_variant_get(v, "$.feed", "variant")
@@ -51,8 +51,9 @@ def decode_lookups(lookups: DataFrame) -> DataFrame:
     def number(path):
         return F.when(found, F.coalesce(F.try_variant_get("v", path, "bigint"), F.lit(0).cast("bigint")))
 
-    return (lookups.select("index_id", "lookup_id", v.alias("v"), outcome.alias("outcome"),
-                           reason.alias("reason"))
+    parsed = lookups.select("index_id", "lookup_id", "http_status",
+                            F.when(F.col("http_status") == 200, F.try_parse_json("body")).alias("v"))
+    return (parsed.select("index_id", "lookup_id", "v", outcome.alias("outcome"), reason.alias("reason"))
             .select("index_id", "lookup_id", "outcome",
                     text("$.feed.title").alias("title"), text("$.feed.image").alias("image"),
                     text("$.feed.artwork").alias("artwork"),
