@@ -49,10 +49,18 @@ def contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct addresses and named authors per record with a feed URL, written as a snapshot."""
-    out = contacts(spark, tables_dir).select("record_key", "rss_feed", "emails", "authors", "error")
+    """Distinct addresses and named authors per record with a feed URL.
+
+    Writes one snapshot folder holding the contact rows (Parquet), the per-record JSON
+    report (one line per record) and the coverage totals, and returns the contact rows
+    read back from the snapshot. The report and totals are computed from the written
+    rows, so documents are parsed once per run.
+    """
     path = storage.snapshot_path(spark, "extract_contacts", tables_dir)
-    return storage.write_parquet(out, path)
+    written = storage.write_parquet(contacts(spark, tables_dir), path + "/contacts")
+    ops.contact_report_json(written).select("json").write.mode("overwrite").text(path + "/report")
+    ops.contact_summary(written).write.mode("overwrite").json(path + "/summary")
+    return written.select("record_key", "rss_feed", "emails", "authors", "error")
 
 
 def distinct_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
