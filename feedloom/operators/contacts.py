@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.emails import find_emails
+from feedloom.operators.barrier import computed_once
 
 # Items of a document searched for contacts.
 CONTACT_ITEMS = 3
@@ -133,9 +134,8 @@ def contact_candidates(records: DataFrame, documents: DataFrame) -> DataFrame:
 
 def extract_contacts(records: DataFrame, documents: DataFrame) -> DataFrame:
     """Contact result per record with a feed URL: sorted distinct emails, authors, or an error."""
-    per_doc = summarize(candidates(documents)).select("rss_feed", "emails", "authors",
-                                                      F.col("error").alias("_doc_error"),
-                                                      F.lit(True).alias("_has_doc"))
+    per_doc = computed_once(summarize(candidates(documents)).select(
+        "rss_feed", "emails", "authors", F.col("error").alias("_doc_error"), F.lit(True).alias("_has_doc")))
     j = filter_with_feed(records).select("record_key", "name", "rss_feed").join(per_doc, "rss_feed", "left")
     error = F.when(F.col("_has_doc").isNull(), F.lit("no document")).otherwise(F.col("_doc_error"))
     failed = error.isNotNull()

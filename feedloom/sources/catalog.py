@@ -2,6 +2,8 @@
 
 Each file is parsed once into a VARIANT with ``try_parse_json`` (invalid JSON, including
 duplicate keys, gives null) and the fields are read from it by exact, case-sensitive path.
+The parsed value is kept behind ``computed_once`` so that filters on the error or on any
+field read the VARIANT instead of parsing the file again.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.barrier import computed_once
 from feedloom.schemas import CATALOG_FILE_FIELDS
 from feedloom.sources.files import scan_files
 
@@ -51,8 +54,8 @@ def catalog_columns(v: Column) -> list[Column]:
 def decode_catalog(catalog_files: DataFrame) -> DataFrame:
     """Decode every counted catalog file; ``error`` is null for one valid JSON object."""
     files = scan_files(catalog_files.select("file_name", "content"), CATALOG_EXTENSIONS)
-    parsed = files.select("file_name", "record_key",
-                          F.try_parse_json(F.col("content").cast("string")).alias("v"))
+    parsed = computed_once(files.select("file_name", "record_key",
+                                        F.try_parse_json(F.col("content").cast("string")).alias("v")))
     error = (F.when(F.col("v").isNull(), F.lit("invalid JSON"))
              .when(~is_object(F.col("v")), F.lit("not a JSON object")))
     return parsed.select("file_name", "record_key", *catalog_columns(F.col("v")), error.alias("error"))

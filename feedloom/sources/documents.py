@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.operators.barrier import computed_once
+
 _S = T.StringType()
 _ITEM = T.StructType([T.StructField("author", _S), T.StructField("itunes:author", _S),
                       T.StructField("description", _S)])
@@ -57,8 +59,8 @@ def parse_documents(fetches: DataFrame) -> DataFrame:
                                            F.coalesce(i.getField("itunes:author"), F.lit("")).alias("itunes_author"),
                                            F.coalesce(i.getField("description"), F.lit("")).alias("description")))
     owner = ch.getField("itunes:owner")
-    return (fetches.select("rss_feed", "doc_id", "http_status", "content", x.alias("x"))
-            .withColumn("error", error)
+    parsed = computed_once(fetches.select("rss_feed", "doc_id", "http_status", "content", x.alias("x")))
+    return (parsed.withColumn("error", error)
             .select("rss_feed", "doc_id",
                     text(ch.getField("managingEditor")).alias("managing_editor"),
                     text(ch.getField("webMaster")).alias("web_master"),
