@@ -52,6 +52,20 @@ def duplicate_feed_urls(catalog: DataFrame) -> DataFrame:
     return shared_values(catalog, "rss_feed", F.col("rss_feed") != "")
 
 
+def slug_collisions(catalog: DataFrame) -> DataFrame:
+    """Records whose slug another record also holds: (slug, n, record_key, name).
+
+    Such records get the same anchor in the directory, so links to all but one of them
+    land on the wrong entry. Slugs are counted with a partial aggregate first, then only
+    the records of colliding slugs are joined back, one row each: a slug held by very
+    many records (the empty slug of nameless records, say) is never gathered into one
+    row or one array, and Spark's skew handling splits it in the join.
+    """
+    rows = catalog.select("slug", "record_key", "name")
+    counts = rows.groupBy("slug").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    return rows.join(counts, "slug").select("slug", "n", "record_key", "name")
+
+
 def orphan_records(catalog: DataFrame, curated: DataFrame) -> DataFrame:
     """Stored records without a curated record: a sync keeps them but never updates them."""
     return catalog.select("record_key", "name", "index_id").join(

@@ -53,3 +53,38 @@ def attach_latest(enriched: DataFrame, latest: DataFrame, as_of: int) -> DataFra
             .withColumn("archive", F.when(found, archive_flag(F.col("latest_published"), as_of))
                         .otherwise(F.col("archive")))
             .drop("_latest"))
+
+
+def newest_episodes(episodes: DataFrame) -> DataFrame:
+    """Per feed: latest_published (never below 0) and the id and title of its newest episode.
+
+    The newest episode is the one with the largest publish time, then the largest id. One
+    aggregate whose partial step runs before the shuffle, so a feed with a large share of
+    all episodes is reduced on the map side.
+    """
+    newest = F.max_by(F.struct("episode_id", "title"), F.struct("date_published", "episode_id"))
+    return (episodes.groupBy("index_id")
+            .agg(F.greatest(F.max("date_published"), F.lit(0).cast("bigint")).alias("latest_published"),
+                 newest.alias("_newest"))
+            .select("index_id", "latest_published", F.col("_newest.episode_id").alias("episode_id"),
+                    F.col("_newest.title").alias("episode_title")))
+
+
+def archive_transitions(enriched: DataFrame, newest: DataFrame, as_of: int) -> DataFrame:
+    """Records whose archive flag the refresh flips, with the direction and the newest episode.
+
+    ``enriched`` is the output of :func:`enrich_from_feeds` (stored flag and time intact),
+    ``newest`` that of :func:`newest_episodes`. The new flag comes from
+    :func:`attach_latest`, so it follows the refresh exactly: only found feeds can flip.
+    ``direction`` is 'archived' when the flag turns on and 'revived' when it turns off.
+    """
+    before = enriched.select("record_key", "index_id", "feed_outcome", "latest_published", "archive",
+                             F.col("archive").alias("_was_archived"),
+                             F.col("latest_published").alias("stored_latest"))
+    after = attach_latest(before, newest.select("index_id", "latest_published"), as_of)
+    flipped = after.where(F.col("archive") != F.col("_was_archived"))
+    episode = newest.select("index_id", "episode_id", "episode_title")
+    return (flipped.join(episode, "index_id", "left")
+            .select("record_key", "index_id",
+                    F.when(F.col("archive"), F.lit("archived")).otherwise(F.lit("revived")).alias("direction"),
+                    "stored_latest", "latest_published", "episode_id", "episode_title"))

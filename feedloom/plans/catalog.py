@@ -153,6 +153,16 @@ def duplicate_feed_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.duplicate_feed_urls(catalog(spark, tables_dir))
 
 
+def slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the synced catalog whose slugs collide, so their directory anchors would clash.
+
+    Runs the sync merge (without writing a snapshot): curated records take freshly derived
+    slugs, stored-only records keep theirs.
+    """
+    merged = sync.sync_records(curated_decoded(spark, tables_dir), catalog_decoded(spark, tables_dir))
+    return audit.slug_collisions(merged)
+
+
 def orphan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records without a curated record."""
     return audit.orphan_records(catalog(spark, tables_dir), curated(spark, tables_dir))

@@ -123,6 +123,12 @@ def attach_latest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     return out.select("record_key", "latest_published", "archive")
 
 
+def archive_transitions(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Records whose stored archive flag the refresh at ``as_of`` would flip, with the newest episode."""
+    newest = refresh.newest_episodes(episodes(spark, tables_dir))
+    return refresh.archive_transitions(enriched(spark, tables_dir), newest, parse_instant(as_of))
+
+
 def _found(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched(spark, tables_dir).where(F.col("feed_outcome") == "found")
 
