@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom import storage
 from feedloom.functions.dates import ARCHIVE_MONTHS, archive_flag, freshness, parse_instant, shift_months
-from feedloom.operators import audit, covers, refresh
+from feedloom.operators import audit, cadence, covers, refresh
 from feedloom.plans.catalog import catalog
 from feedloom.schemas import CATALOG_COLUMNS
 from feedloom.sources import episodes as episode_source
@@ -92,6 +92,15 @@ def freshness_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     return status_counts(cur.select(freshness(F.col("latest_published"), t).alias("status")))
 
 
+def episode_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: episode count, span and quartiles of the days between consecutive episodes.
+
+    ``slowing`` flags feeds whose gaps over their last six months are more than twice
+    their usual gap, often the step before a feed goes dormant.
+    """
+    return cadence.episode_cadence(episodes(spark, tables_dir))
+
+
 def episode_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Found feeds whose reported episode count differs from the episodes delivered."""
     return audit.episode_count_drift(feeds(spark, tables_dir), episodes(spark, tables_dir))

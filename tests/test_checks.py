@@ -1,6 +1,7 @@
 """Slug collisions and archive transitions over small tables built here, odd rows included."""
 
 import collections
+import math
 import datetime as dt
 
 from feedloom.plans import catalog, refresh
@@ -81,3 +82,62 @@ def test_archive_transitions(spark):
     stored = {r["record_key"]: r["archive"] for r in catalog.read_catalog(spark, folder).collect()}
     after = {r["record_key"]: r["archive"] for r in refresh.attach_latest(spark, folder, as_of=AS_OF).collect()}
     assert {k for k in stored if stored[k] != after[k]} == set(got)
+
+
+def _rank_quantile(values, p):
+    """The smallest value whose share of values at or below it reaches p."""
+    v = sorted(values)
+    return v[max(0, math.ceil(p * len(v)) - 1)]
+
+
+def test_episode_cadence_matches_a_brute_force(spark):
+    from feedloom.operators.cadence import episode_cadence, episode_gaps
+    from feedloom.sources.episodes import dedupe_episodes
+
+    day = 86400
+    base = ts(2025, 1, 1)
+    rows = []
+    # Feed 1: weekly, then monthly in its last months; two episodes share a time; several per day.
+    t = base
+    for i in range(40):
+        t += 7 * day if i < 30 else 30 * day
+        rows.append(episode(100 + i, 1, t))
+    rows.append(episode(99, 1, rows[5]["date_published"]))
+    rows += [episode(200, 1, base + 3600), episode(201, 1, base + 7200)]
+    # Feed 2: one episode; feed 3: only non-positive times; feed 4: a re-delivery that moves an episode.
+    rows.append(episode(300, 2, base))
+    rows += [episode(400, 3, 0), episode(401, 3, -5)]
+    rows += [episode(500, 4, base), episode(501, 4, base + 2 * day),
+             episode(501, 4, base + 5 * day, at=dt.datetime(2026, 3, 1, tzinfo=UTC))]
+    folder = write_tables(spark, episode_items=rows)
+    eps = dedupe_episodes(spark.read.parquet(f"{folder}/episode_items.parquet"))
+
+    current = {}
+    for r in sorted(rows, key=lambda r: r["fetched_at"]):
+        current[r["episode_id"]] = r
+    by_feed = {}
+    for r in current.values():
+        if r["date_published"] > 0:
+            by_feed.setdefault(r["index_id"], []).append((r["date_published"], r["episode_id"]))
+    want_gaps = {}
+    for feed, eps_ in by_feed.items():
+        eps_.sort()
+        for (t0, _), (t1, eid) in zip(eps_, eps_[1:]):
+            want_gaps[eid] = (feed, (t1 - t0) / day)
+    got_gaps = {r["episode_id"]: (r["index_id"], r["gap_days"]) for r in episode_gaps(eps).collect()}
+    assert got_gaps == want_gaps
+
+    got = {r["index_id"]: r.asDict() for r in episode_cadence(eps).collect()}
+    assert set(got) == {1, 2, 4}
+    for feed, eps_ in by_feed.items():
+        gaps = [g for e, (f, g) in want_gaps.items() if f == feed]
+        row = got[feed]
+        assert row["n_episodes"] == len(eps_) and row["latest_published"] == max(t for t, _ in eps_)
+        if not gaps:
+            assert row["median_gap_days"] is None and row["slowing"] is False
+            continue
+        assert row["p25_gap_days"] == _rank_quantile(gaps, 0.25)
+        assert row["median_gap_days"] == _rank_quantile(gaps, 0.5)
+        assert row["p75_gap_days"] == _rank_quantile(gaps, 0.75)
+    assert got[1]["recent_median_gap_days"] == 30.0 and got[1]["slowing"] is True
+    assert got[4]["median_gap_days"] == 5.0 and got[4]["slowing"] is False
