@@ -44,23 +44,28 @@ def section_counts(catalog: DataFrame) -> DataFrame:
 def sort_by_name(catalog: DataFrame) -> DataFrame:
     """Add section, sort_key and rank (from 1 within the section, by sort_key then record_key)."""
     keyed = assign_section(catalog).withColumn("sort_key", sort_key(F.col("name")))
-    ranked = with_global_rank(keyed, [F.col("section"), F.col("sort_key"), F.col("record_key")], "_pos")
-    first = ranked.groupBy("section").agg(F.min("_pos").alias("_first"))
-    return (ranked.join(F.broadcast(first), "section")
-            .withColumn("rank", F.col("_pos") - F.col("_first") + 1)
-            .drop("_pos", "_first"))
+    return with_global_rank(keyed, [F.col("section"), F.col("sort_key"), F.col("record_key")], "rank",
+                            within=["section"])
 
 
-def render_toc(sorted_catalog: DataFrame) -> DataFrame:
-    """Table-of-contents lines: a heading per section with its count (seq 0), then a link per record (seq = rank)."""
-    counts = section_counts(sorted_catalog)
+def toc_headings(catalog: DataFrame) -> DataFrame:
+    """(section, text): the heading of each section with its size, both sections always present."""
     heading = F.when(F.col("section") == "active", F.format_string(_TOC_HEADINGS["active"], "n")) \
         .otherwise(F.format_string(_TOC_HEADINGS["archived"], "n"))
-    headings = counts.select("section", F.lit(0).cast("bigint").alias("seq"),
-                             F.lit(None).cast("string").alias("record_key"), heading.alias("text"))
-    links = sorted_catalog.select(
-        "section", F.col("rank").cast("bigint").alias("seq"), "record_key",
-        F.format_string("  * [%s](#%s)", escape_listing(F.col("name")), F.col("slug")).alias("text"))
+    return section_counts(catalog).select("section", heading.alias("text"))
+
+
+def toc_link() -> Column:
+    """The table-of-contents line of a record: its escaped name linking to its slug anchor."""
+    return F.format_string("  * [%s](#%s)", escape_listing(F.col("name")), F.col("slug"))
+
+
+def render_toc(catalog: DataFrame) -> DataFrame:
+    """Table-of-contents lines: a heading per section with its count (seq 0), then a link per record (seq = rank)."""
+    headings = toc_headings(catalog).select("section", F.lit(0).cast("bigint").alias("seq"),
+                                            F.lit(None).cast("string").alias("record_key"), "text")
+    links = sort_by_name(catalog).select("section", F.col("rank").cast("bigint").alias("seq"), "record_key",
+                                         toc_link().alias("text"))
     return headings.unionByName(links)
 
 
@@ -104,17 +109,22 @@ def render_entries(catalog: DataFrame, as_of: int, layout: Column | None = None)
 
 
 def publish_directory(catalog: DataFrame, as_of: int, layout: Column | None = None) -> DataFrame:
-    """All lines of the Markdown directory: table of contents (part 0), then entry blocks (part 1)."""
-    sorted_catalog = sort_by_name(catalog)
-    toc = (render_toc(sorted_catalog)
-           .join(sorted_catalog.select("record_key", "sort_key"), "record_key", "left")
-           .select(F.lit(0).alias("part"), "section", "sort_key", "record_key",
-                   F.lit(0).alias("seq"), "text"))
-    lines = entry_lines(as_of) if layout is None else layout
-    entries = sorted_catalog.select(F.lit(1).alias("part"), "section", "sort_key", "record_key",
-                                    F.posexplode_outer(lines).alias("seq", "text"))
-    return toc.unionByName(entries.where(F.col("seq").isNotNull()).select("part", "section", "sort_key", "record_key",
-                                          F.col("seq").cast("int").alias("seq"), "text"))
+    """All lines of the Markdown directory: table of contents (part 0), then entry blocks (part 1).
+
+    Lines carry (part, section, sort_key, record_key, seq); sorting by those keys gives
+    the document, so no ranks are needed. Each record's link and entry lines come out of
+    one projection of the catalog; the two headings come from one aggregate.
+    """
+    keyed = assign_section(catalog).withColumn("sort_key", sort_key(F.col("name")))
+    headings = toc_headings(catalog).select(
+        F.lit(0).alias("part"), "section", F.lit(None).cast("string").alias("sort_key"),
+        F.lit(None).cast("string").alias("record_key"), F.lit(0).alias("seq"), "text")
+    lines = F.coalesce(entry_lines(as_of) if layout is None else layout, F.array().cast("array<string>"))
+    per_record = F.concat(
+        F.array(F.struct(F.lit(0).alias("part"), F.lit(0).alias("seq"), toc_link().alias("text"))),
+        F.transform(lines, lambda text, i: F.struct(F.lit(1).alias("part"), i.alias("seq"), text.alias("text"))))
+    body = keyed.select("section", "sort_key", "record_key", F.inline_outer(per_record))
+    return headings.unionByName(body.select("part", "section", "sort_key", "record_key", "seq", "text"))
 
 
 def directory_order() -> list[Column]:
@@ -130,12 +140,15 @@ def project_outlines(catalog: DataFrame) -> DataFrame:
                           F.col("website").alias("html_url"))
 
 
-def render_opml(outlines: DataFrame) -> DataFrame:
-    """One '<outline .../>' element per record with an explicit closing tag, attributes escaped."""
+def render_opml(outlines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One '<outline .../>' element per record with an explicit closing tag, attributes escaped.
+
+    ``keep`` names further columns of ``outlines`` to pass through.
+    """
     text = F.format_string('<outline title="%s" text="%s" type="%s" xmlUrl="%s" htmlUrl="%s"></outline>',
                            escape_xml(F.col("title")), escape_xml(F.col("text")), escape_xml(F.col("type")),
                            escape_xml(F.col("xml_url")), escape_xml(F.col("html_url")))
-    return outlines.select("record_key", text.alias("text"))
+    return outlines.select("record_key", *keep, text.alias("text"))
 
 
 def _xml_text(s: str) -> str:
@@ -148,8 +161,8 @@ def _xml_text(s: str) -> str:
 def publish_opml(catalog: DataFrame, as_of: int, title: str, owner_name: str, owner_email: str) -> DataFrame:
     """The OPML 2.0 document as numbered lines (seq, record_key, text): head, outlines by name, tail."""
     spark = catalog.sparkSession
-    outlines = render_opml(project_outlines(catalog)).join(
-        catalog.select("record_key", sort_key(F.col("name")).alias("sort_key")), "record_key")
+    projected = project_outlines(catalog).withColumn("sort_key", sort_key(F.col("title")))
+    outlines = render_opml(projected, keep=("sort_key",))
     ranked = with_global_rank(outlines, [F.col("sort_key"), F.col("record_key")], "rank")
     n_head = len(_OPML_HEAD)
     head_values = [None, None, None, _xml_text(title), None, _xml_text(owner_name), _xml_text(owner_email),

@@ -16,24 +16,34 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
-                     total: str | None = None) -> DataFrame:
+                     total: str | None = None, within: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Add ``name``: 1 + the row's position in the total order ``order`` (which must be unique).
 
-    With ``total``, also add the number of rows under that name.
+    With ``within``, the names of the leading ascending columns of ``order`` (a few
+    distinct values, such as a section), positions restart at 1 for each value of those
+    columns. With ``total``, also add the number of rows (of the row's group with
+    ``within``) under that name.
+
+    The offset of a row is the number of rows of its group in earlier partitions, less the
+    rows of earlier groups in its own partition; both come from the per-(partition, group)
+    counts, a table with one row per partition and group.
     """
+    within = list(within)
     ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ranked = (ranked.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part", "_n",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"),
-                             F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total")) \
-        if total else offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    out = (ranked.join(F.broadcast(offsets), "_part")
-           .withColumn(name, F.col("_offset") + F.col("_local") + 1))
+    keys = ["_part", *within]
+    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
+    same_group_before = F.coalesce(F.sum("_n").over(group.orderBy("_part").rowsBetween(*earlier)), F.lit(0))
+    other_groups_first = (F.coalesce(F.sum("_n").over(Window.partitionBy("_part").orderBy(*within)
+                                                      .rowsBetween(*earlier)), F.lit(0))
+                          if within else F.lit(0))
+    cols = [*keys, (same_group_before - other_groups_first).alias("_offset")]
     if total:
-        out = out.withColumnRenamed("_total", total)
+        cols.append(F.sum("_n").over(group).alias(total))
+    offsets = sizes.select(*cols)
+    out = (ranked.join(F.broadcast(offsets), keys)
+           .withColumn(name, F.col("_offset") + F.col("_local") + 1))
     return out.drop("_mid", "_part", "_local", "_offset")

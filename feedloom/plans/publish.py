@@ -99,7 +99,7 @@ def store_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def render_toc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table-of-contents lines of the directory."""
-    return ops.render_toc(ops.sort_by_name(catalog(spark, tables_dir)))
+    return ops.render_toc(catalog(spark, tables_dir))
 
 
 def render_entries(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
