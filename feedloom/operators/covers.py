@@ -100,14 +100,20 @@ def upsert_assets(assets: DataFrame, covers: DataFrame, downloads: DataFrame) ->
     ``covers`` holds (record_key, file_name, cover_source). Each 'downloaded' record's
     file takes the content of its latest status-200 download; other assets stay. One row
     per file name; ``replaced`` marks the files written by this run.
+
+    The winning download of each file is chosen from names and ids alone; image bytes
+    are joined in once at the end by download id, so they cross at most one shuffle (none
+    when the winners are few enough to broadcast), and stored images that stay are only
+    filtered by name.
     """
     ok = downloads.where(F.col("http_status") == 200)
-    content = (ok.groupBy("record_key")
-               .agg(F.max_by("content", F.struct("fetched_at", "download_id")).alias("content")))
-    new = (covers.where(F.col("cover_source") == "downloaded").select("record_key", "file_name")
-           .join(content, "record_key")
-           .groupBy("file_name").agg(F.max_by("content", "record_key").alias("content"))
-           .withColumn("replaced", F.lit(True)))
-    old = (assets.select("file_name", "content").join(new.select("file_name"), "file_name", "left_anti")
+    latest_ok = (ok.groupBy("record_key")
+                 .agg(F.max_by("download_id", F.struct("fetched_at", "download_id")).alias("download_id")))
+    winners = (covers.where(F.col("cover_source") == "downloaded").select("record_key", "file_name")
+               .join(latest_ok, "record_key")
+               .groupBy("file_name").agg(F.max_by("download_id", "record_key").alias("download_id")))
+    new = (winners.join(ok.select("download_id", "content"), "download_id")
+           .select("file_name", "content", F.lit(True).alias("replaced")))
+    old = (assets.select("file_name", "content").join(winners.select("file_name"), "file_name", "left_anti")
            .withColumn("replaced", F.lit(False)))
     return new.unionByName(old)
