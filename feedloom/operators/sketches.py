@@ -20,7 +20,10 @@ def approx_distinct(values: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _summaries(batches):
-    """Per-partition heavy hitters: the SUMMARY_SIZE largest local counts and the largest dropped one."""
+    """Per-partition heavy hitters: the SUMMARY_SIZE largest local counts less the largest dropped one.
+
+    The dropped count (the partition's bound) is emitted as one more row with a null item.
+    """
     import pandas as pd
 
     counts = None
@@ -32,8 +35,8 @@ def _summaries(batches):
     counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
     bound = int(counts.iloc[SUMMARY_SIZE]) if len(counts) > SUMMARY_SIZE else 0
     kept = counts.iloc[:SUMMARY_SIZE]
-    yield pd.DataFrame({"item": kept.index.astype(object), "n": kept.values - bound,
-                        "bound": [bound] * len(kept)})
+    yield pd.DataFrame({"item": list(kept.index.astype(object)) + [None],
+                        "n": list(kept.values - bound) + [bound]})
 
 
 def approx_top(values: DataFrame, column: str, k: int = 10) -> DataFrame:
@@ -42,15 +45,16 @@ def approx_top(values: DataFrame, column: str, k: int = 10) -> DataFrame:
     Each partition keeps its SUMMARY_SIZE largest counts and remembers the largest count
     it dropped (its bound). A value's estimate is the sum over partitions of its count
     where kept, else that partition's bound, so it is never below the exact count and
-    exceeds it by at most N / (SUMMARY_SIZE + 1). Only the summaries are shuffled.
+    exceeds it by at most N / (SUMMARY_SIZE + 1). Only the summaries are shuffled, in one
+    aggregate: the bounds travel as rows with a null item, whose sum is the total bound.
     """
     items = values.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    summ = items.mapInPandas(_summaries, "item string, n bigint, bound bigint")
-    bounds = (summ.groupBy(F.spark_partition_id()).agg(F.max("bound").alias("b"))
-              .agg(F.coalesce(F.sum("b"), F.lit(0)).alias("total_bound"))
-              .withColumn("_one", F.lit(1)))
+    summ = items.mapInPandas(_summaries, "item string, n bigint")
+    summed = summ.groupBy("item").agg(F.sum("n").alias("excess"))
+    bounds = (summed.where(F.col("item").isNull())
+              .select(F.col("excess").alias("total_bound"), F.lit(1).alias("_one")))
     # Ranking by the summed excess equals ranking by the estimate: the bounds add a constant.
-    top = (summ.groupBy("item").agg(F.sum("n").alias("excess"))
+    top = (summed.where(F.col("item").isNotNull())
            .orderBy(F.col("excess").desc(), F.col("item").asc()).limit(k)
            .withColumn("_one", F.lit(1)))
     return (top.join(F.broadcast(bounds), "_one")
