@@ -33,19 +33,26 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a refresh and a contact run would fetch: lookups, feed documents and covers."""
-    cat = catalog(spark, tables_dir)
-    lookups = (cat.where(F.col("index_id") > 0)
-               .select(F.lit("feed").alias("kind"), F.col("index_id").cast("string").alias("request_key"),
-                       F.format_string(INDEX_LOOKUP_URL, F.col("index_id")).alias("url")))
-    docs = (cat.where(F.col("rss_feed") != "")
-            .select(F.lit("document").alias("kind"), F.col("rss_feed").alias("request_key"),
-                    F.col("rss_feed").alias("url")))
-    found = feeds(spark, tables_dir).where((F.col("outcome") == "found") & (F.col("artwork") != ""))
-    cov = (cat.join(found.select("index_id", "artwork"), "index_id")
-           .select(F.lit("cover").alias("kind"), F.col("record_key").alias("request_key"),
-                   F.col("artwork").alias("url")))
-    return lookups.unionByName(docs).unionByName(cov)
+    """What a refresh and a contact run would fetch: lookups, feed documents and covers.
+
+    One pass over the catalog: each record yields up to three requests, a feed lookup when
+    it is indexed, its feed document when it has a feed URL, and its cover when its feed
+    was found with artwork.
+    """
+    found = (feeds(spark, tables_dir).where((F.col("outcome") == "found") & (F.col("artwork") != ""))
+             .select("index_id", "artwork"))
+    cat = catalog(spark, tables_dir).select("record_key", "index_id", "rss_feed").join(found, "index_id", "left")
+
+    def request(kind: str, key, url):
+        return F.struct(F.lit(kind).alias("kind"), key.alias("request_key"), url.alias("url"))
+
+    per_record = F.array(
+        F.when(F.col("index_id") > 0, request("feed", F.col("index_id").cast("string"),
+                                              F.format_string(INDEX_LOOKUP_URL, F.col("index_id")))),
+        F.when(F.col("rss_feed") != "", request("document", F.col("rss_feed"), F.col("rss_feed"))),
+        F.when(F.col("artwork").isNotNull(), request("cover", F.col("record_key"), F.col("artwork"))),
+    )
+    return cat.select(F.inline_outer(per_record)).where(F.col("kind").isNotNull())
 
 
 def landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
