@@ -172,6 +172,25 @@ SELECT e.record_key,
        CASE WHEN feed_outcome = 'found' THEN coalesce(l.latest_published, 0) < {C6} ELSE e.archive END AS archive
 FROM enriched e LEFT JOIN latest l USING (index_id)"""
 
+# Records whose stored archive flag the refresh flips, with the feed's newest episode.
+ARCHIVE_TRANSITIONS_SQL = "WITH" + CATALOG_ROWS + "," + FEEDS + "," + ENRICHED + "," + EPISODES + "," + LATEST + f""",
+newest AS (
+  SELECT index_id, episode_id, title FROM (
+    SELECT index_id, episode_id, title,
+           row_number() OVER (PARTITION BY index_id ORDER BY date_published DESC, episode_id DESC) AS _r
+    FROM episodes) WHERE _r = 1
+),
+after AS (
+  SELECT e.record_key, e.index_id, e.archive AS was_archived, e.latest_published AS stored_latest,
+         CASE WHEN feed_outcome = 'found' THEN coalesce(l.latest_published, 0) ELSE e.latest_published END AS latest_published,
+         CASE WHEN feed_outcome = 'found' THEN coalesce(l.latest_published, 0) < {C6} ELSE e.archive END AS archive
+  FROM enriched e LEFT JOIN latest l USING (index_id)
+)
+SELECT a.record_key, a.index_id, CASE WHEN a.archive THEN 'archived' ELSE 'revived' END AS direction,
+       a.stored_latest, a.latest_published, n.episode_id, n.title AS episode_title
+FROM after a LEFT JOIN newest n USING (index_id)
+WHERE a.archive <> a.was_archived"""
+
 # Wanted cover file of found records: key plus the artwork URL's extension cut at '?'.
 WANTED = """
 wanted AS (

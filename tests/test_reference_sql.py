@@ -22,6 +22,7 @@ CASES = [
     ("listing_eligibility", refresh.listing_eligibility, sql.LISTING_ELIGIBILITY_SQL),
     ("enrich_from_feeds", refresh.enrich_from_feeds, sql.ENRICH_FROM_FEEDS_SQL),
     ("attach_latest", refresh.attach_latest, sql.ATTACH_LATEST_SQL),
+    ("archive_transitions", refresh.archive_transitions, sql.ARCHIVE_TRANSITIONS_SQL),
     ("cover_file_names", refresh.cover_file_names, sql.COVER_FILE_NAMES_SQL),
     ("match_asset_exact", refresh.match_asset_exact, sql.MATCH_ASSET_EXACT_SQL),
     ("match_asset_prefix", refresh.match_asset_prefix, sql.MATCH_ASSET_PREFIX_SQL),
