@@ -146,6 +146,29 @@ def extract_contacts(records: DataFrame, documents: DataFrame) -> DataFrame:
                     error.alias("error"))
 
 
+def contact_changes(records: DataFrame, previous_documents: DataFrame, latest_documents: DataFrame) -> DataFrame:
+    """Addresses that the latest fetch of each record's feed document added and removed.
+
+    Both inputs are parsed documents of the same feed URLs, one row per URL: the previous
+    and the latest fetch. Only URLs whose two documents both parsed are compared, and only
+    records whose address set changed are listed: (record_key, rss_feed, previous_doc_id,
+    latest_doc_id, added, removed), both arrays sorted.
+    """
+    def addresses(docs: DataFrame, side: str) -> DataFrame:
+        out = summarize(candidates(docs)).where(F.col("error").isNull())
+        return computed_once(out.select("rss_feed", F.col("doc_id").alias(f"{side}_doc_id"),
+                                        F.col("emails").alias(f"_{side}_emails")))
+
+    both = addresses(previous_documents, "previous").join(addresses(latest_documents, "latest"), "rss_feed")
+    added = F.array_except("_latest_emails", "_previous_emails")
+    removed = F.array_except("_previous_emails", "_latest_emails")
+    changed = (both.select("rss_feed", "previous_doc_id", "latest_doc_id", added.alias("added"),
+                           removed.alias("removed"))
+               .where((F.size("added") > 0) | (F.size("removed") > 0)))
+    return (filter_with_feed(records).select("record_key", "rss_feed").join(changed, "rss_feed")
+            .select("record_key", "rss_feed", "previous_doc_id", "latest_doc_id", "added", "removed"))
+
+
 def contact_summary(contacts: DataFrame) -> DataFrame:
     """Coverage totals: records, records with an address, and the sum of per-record address counts."""
     return contacts.agg(F.count(F.lit(1)).alias("n_records"),

@@ -74,6 +74,13 @@ def resolve_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("email").isNotNull()).select("record_key", "email", "name"))
 
 
+def contact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses added and removed between the previous and the latest fetch of each record's feed document."""
+    raw = storage.load(spark, tables_dir, "feed_documents")
+    previous = doc_source.parse_documents(doc_source.previous_fetches(raw))
+    return ops.contact_changes(catalog(spark, tables_dir), previous, documents(spark, tables_dir))
+
+
 def contact_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage totals of the contact extraction."""
     return ops.contact_summary(contacts(spark, tables_dir))

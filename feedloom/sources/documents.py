@@ -40,6 +40,19 @@ def latest_fetches(feed_documents: DataFrame) -> DataFrame:
             .select("rss_feed", "r.*"))
 
 
+def previous_fetches(feed_documents: DataFrame) -> DataFrame:
+    """The fetch just before the latest per feed URL (by fetched_at, then doc_id).
+
+    URLs fetched once have no row. The latest order key per URL is joined back to the
+    fetches, so only earlier fetches reach the second ``max_by``; both aggregates reduce on
+    the map side, and a URL fetched very often is never gathered in one place.
+    """
+    order = F.struct("fetched_at", "doc_id")
+    latest = feed_documents.groupBy("rss_feed").agg(F.max(order).alias("_latest"))
+    earlier = feed_documents.join(latest, "rss_feed").where(order < F.col("_latest")).drop("_latest")
+    return latest_fetches(earlier)
+
+
 def parse_documents(fetches: DataFrame) -> DataFrame:
     """Parse fetched documents; ``error`` is null for a well-formed RSS document with a channel."""
     ok = F.col("http_status") == 200

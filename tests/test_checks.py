@@ -141,3 +141,52 @@ def test_episode_cadence_matches_a_brute_force(spark):
         assert row["p75_gap_days"] == _rank_quantile(gaps, 0.75)
     assert got[1]["recent_median_gap_days"] == 30.0 and got[1]["slowing"] is True
     assert got[4]["median_gap_days"] == 5.0 and got[4]["slowing"] is False
+
+
+def test_contact_changes_between_the_previous_and_the_latest_fetch(spark):
+    from feedloom.plans import contacts
+    from tests.builders import document, rss
+
+    def editor(*addresses):
+        # Addresses below are made up for the test.
+        return rss("".join(f"<managingEditor>{a}</managingEditor>" for a in addresses[:1]) +
+                   "".join(f"<webMaster>{a}</webMaster>" for a in addresses[1:2]))
+
+    hour = dt.timedelta(hours=1)
+    t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    docs = [
+        document(1, "https://f.example/1", editor("a@x.example"), at=t0),
+        document(2, "https://f.example/1", editor("b@x.example", "a@x.example"), at=t0 + hour),
+        document(3, "https://f.example/2", editor("same@x.example"), at=t0),
+        document(4, "https://f.example/2", editor("same@x.example"), at=t0 + hour),
+        document(5, "https://f.example/3", editor("once@x.example"), at=t0),
+        document(6, "https://f.example/4", "busy", status=500, at=t0),
+        document(7, "https://f.example/4", editor("new@x.example"), at=t0 + hour),
+        document(8, "https://f.example/5", editor("c@x.example"), at=t0),
+        document(9, "https://f.example/5", editor("d@x.example"), at=t0 + hour),
+        document(10, "https://f.example/5", editor("e@x.example", "d@x.example"), at=t0 + 2 * hour),
+        # Equal fetch times: the larger doc_id is the later fetch.
+        document(12, "https://f.example/6", editor("late@x.example"), at=t0),
+        document(11, "https://f.example/6", editor("early@x.example"), at=t0),
+    ]
+    records = [catalog_file(k, name=k, rssFeed=u) for k, u in [
+        ("one", "https://f.example/1"), ("one-twin", "https://f.example/1"), ("two", "https://f.example/2"),
+        ("three", "https://f.example/3"), ("four", "https://f.example/4"), ("five", "https://f.example/5"),
+        ("six", "https://f.example/6"), ("nofeed", "")]]
+    folder = write_tables(spark, catalog_files=records, feed_documents=docs)
+    got = {r["record_key"]: (r["previous_doc_id"], r["latest_doc_id"], r["added"], r["removed"])
+           for r in contacts.contact_changes(spark, folder).collect()}
+    assert got == {
+        "one": (1, 2, ["b@x.example"], []),
+        "one-twin": (1, 2, ["b@x.example"], []),
+        "five": (9, 10, ["e@x.example"], []),
+        "six": (11, 12, ["late@x.example"], ["early@x.example"]),
+    }
+
+    # Each side equals the contact extraction run on that fetch alone.
+    prev_only = write_tables(spark, catalog_files=records, feed_documents=[d for d in docs if d["doc_id"] in (1, 9, 11)])
+    last_only = write_tables(spark, catalog_files=records, feed_documents=[d for d in docs if d["doc_id"] in (2, 10, 12)])
+    before = {r["record_key"]: set(r["emails"]) for r in contacts.extract_contacts(spark, prev_only).collect()}
+    after = {r["record_key"]: set(r["emails"]) for r in contacts.extract_contacts(spark, last_only).collect()}
+    for key, (_, _, added, removed) in got.items():
+        assert set(added) == after[key] - before[key] and set(removed) == before[key] - after[key]
