@@ -94,6 +94,17 @@ def resolve_covers(found: DataFrame, downloads: DataFrame, assets: DataFrame) ->
             .drop("_dl_ok", "_exists", "_prefix_file"))
 
 
+def downloaded_covers(refreshed: DataFrame) -> DataFrame:
+    """(record_key, file_name, cover_source) of the refreshed records whose cover was downloaded.
+
+    Read from a refreshed catalog: a downloaded cover's image is the image folder plus the
+    wanted file name, so the file name is recovered without resolving covers again.
+    """
+    return (refreshed.where(F.col("cover_source") == "downloaded")
+            .select("record_key", F.substring("image", len(IMAGE_FOLDER) + 1, 1 << 30).alias("file_name"),
+                    "cover_source"))
+
+
 def upsert_assets(assets: DataFrame, covers: DataFrame, downloads: DataFrame) -> DataFrame:
     """The asset store after storing this run's downloads.
 

@@ -218,7 +218,10 @@ def refresh_catalog(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, s
             raise RuntimeError(f"refresh of {bad[0]['record_key']} failed: {bad[0]['error']}")
     path = storage.snapshot_path(spark, "refresh_catalog", tables_dir, parse_instant(as_of))
     result = storage.write_parquet(out, path + "/catalog")
-    storage.write_parquet(upserted_assets(spark, tables_dir), path + "/assets")
+    # The asset store follows from the written catalog's cover outcomes.
+    assets = covers.upsert_assets(storage.load(spark, tables_dir, "cover_assets"), covers.downloaded_covers(result),
+                                  storage.load(spark, tables_dir, "cover_downloads"))
+    storage.write_parquet(assets, path + "/assets")
     return result
 
 
