@@ -4,7 +4,9 @@ A window with no PARTITION BY moves every row into a single task. Instead the ro
 range-partitioned and sorted by Spark, each row takes its position inside its sorted
 partition from ``monotonically_increasing_id`` (whose low 33 bits count rows within a
 partition), and the start offset of every partition is computed from the per-partition
-row counts: one row per partition, a proven small side that is broadcast.
+row counts: one row per partition, a proven small side that is broadcast. The numbered
+rows are stored once (checkpoint) before they are counted and joined, so that both uses
+see the same partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.storage import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -29,7 +33,9 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     counts, a table with one row per partition and group.
     """
     within = list(within)
-    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Stored once: the row counts and the rows must see the same partitions, and each use
+    # of an unstored sort could be coalesced into a different number of them.
+    ranked = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     ranked = (ranked.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     keys = ["_part", *within]

@@ -8,6 +8,7 @@ so a rerun after a stop overwrites a partial snapshot with the same rows.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,19 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 def write_lines(df: DataFrame, text_col: str, order_cols: list[str], path: str) -> None:
     """Write one text line per row, globally ordered: part files concatenated in name order give the document."""
     df.orderBy(*order_cols).select(text_col).write.mode("overwrite").text(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back, cutting its lineage.
+
+    Needed where rows carry values that depend on how they were partitioned (such as
+    ``monotonically_increasing_id``) and the DataFrame is used more than once: each use
+    would recompute it, and adaptive execution may coalesce each use's shuffle into a
+    different number of partitions. Uses Spark's reliable checkpoint in the folder the
+    cluster names in ``spark.checkpoint.dir``; without one, writes a table under the
+    shared folder. Either survives the loss of executors.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    return write_parquet(df, f"{shared_root(spark)}/feedloom/materialized/{uuid.uuid4().hex}")

@@ -52,26 +52,31 @@ def test_global_rank_over_many_partitions_matches_a_sort(spark):
 
     rnd = random.Random(7)
     # Three groups of very different sizes, one of them holding most rows; keys repeat across groups.
-    rows = [(g, rnd.randrange(50), i) for i, g in enumerate(rnd.choices(["a", "b", "c"], [80, 15, 5], k=3000))]
+    rows = [(g, rnd.randrange(50), i) for i, g in enumerate(rnd.choices(["a", "b", "c"], [80, 15, 5], k=20000))]
     rows.append(("d", 0, 99999))
-    df = spark.createDataFrame(rows, "g string, k int, id int")
-    old = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions",
-                                                "spark.sql.adaptive.coalescePartitions.enabled")}
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # A wide column that the counting side of the ranking does not read: adaptive execution
+    # then sizes the two sides' shuffles differently unless the ranked rows are stored once.
+    df = (spark.createDataFrame(rows, "g string, k int, id int")
+          .withColumn("payload", F.repeat(F.sha2(F.col("id").cast("string"), 256), 8)))
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    old = {key: spark.conf.get(key) for key in keys}
+    for key, value in zip(keys, ("13", "64k", "1")):
+        spark.conf.set(key, value)
     try:
         order = [F.col("g"), F.col("k"), F.col("id")]
-        flat = {r["id"]: (r["rank"], r["n"]) for r in with_global_rank(df, order, "rank", total="n").collect()}
-        grouped = {r["id"]: (r["rank"], r["n"])
+        flat = {r["id"]: (r["rank"], r["n"], len(r["payload"]))
+                for r in with_global_rank(df, order, "rank", total="n").collect()}
+        grouped = {r["id"]: (r["rank"], r["n"], len(r["payload"]))
                    for r in with_global_rank(df, order, "rank", total="n", within=["g"]).collect()}
     finally:
         for key, value in old.items():
             spark.conf.set(key, value)
     ordered = sorted(rows)
-    assert flat == {row[2]: (i + 1, len(rows)) for i, row in enumerate(ordered)}
+    assert flat == {row[2]: (i + 1, len(rows), 512) for i, row in enumerate(ordered)}
     want, seen = {}, {}
     sizes = {g: sum(1 for r in rows if r[0] == g) for g in "abcd"}
     for row in ordered:
         seen[row[0]] = seen.get(row[0], 0) + 1
-        want[row[2]] = (seen[row[0]], sizes[row[0]])
+        want[row[2]] = (seen[row[0]], sizes[row[0]], 512)
     assert grouped == want
