@@ -76,9 +76,10 @@ def resolve_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses added and removed between the previous and the latest fetch of each record's feed document."""
-    raw = storage.load(spark, tables_dir, "feed_documents")
-    previous = doc_source.parse_documents(doc_source.previous_fetches(raw))
-    return ops.contact_changes(catalog(spark, tables_dir), previous, documents(spark, tables_dir))
+    pairs = doc_source.fetch_pairs(storage.load(spark, tables_dir, "feed_documents"))
+    previous = doc_source.parse_documents(pairs.select("rss_feed", "previous.*"))
+    latest = doc_source.parse_documents(pairs.select("rss_feed", "latest.*"))
+    return ops.contact_changes(catalog(spark, tables_dir), previous, latest)
 
 
 def contact_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

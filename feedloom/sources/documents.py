@@ -40,17 +40,22 @@ def latest_fetches(feed_documents: DataFrame) -> DataFrame:
             .select("rss_feed", "r.*"))
 
 
-def previous_fetches(feed_documents: DataFrame) -> DataFrame:
-    """The fetch just before the latest per feed URL (by fetched_at, then doc_id).
-
-    URLs fetched once have no row. The latest order key per URL is joined back to the
-    fetches, so only earlier fetches reach the second ``max_by``; both aggregates reduce on
-    the map side, and a URL fetched very often is never gathered in one place.
+def fetch_pairs(feed_documents: DataFrame) -> DataFrame:
+    """Per feed URL fetched at least twice: its ``previous`` and ``latest`` fetch (by fetched_at, then doc_id).
+
+    One pass over the documents: the latest order key per URL (read from the key columns
+    alone) is joined back, and one aggregate takes the row at that key and the row at the
+    largest key below it; ``max_by`` skips rows whose ordering is null. Both aggregates
+    reduce on the map side, so a URL fetched very often is never gathered in one place.
+    Each side is a struct of doc_id, fetched_at, http_status and content.
     """
     order = F.struct("fetched_at", "doc_id")
     latest = feed_documents.groupBy("rss_feed").agg(F.max(order).alias("_latest"))
-    earlier = feed_documents.join(latest, "rss_feed").where(order < F.col("_latest")).drop("_latest")
-    return latest_fetches(earlier)
+    row = F.struct("doc_id", "fetched_at", "http_status", "content")
+    pairs = (feed_documents.join(latest, "rss_feed").groupBy("rss_feed")
+             .agg(F.max_by(row, F.when(order < F.col("_latest"), order)).alias("previous"),
+                  F.max_by(row, F.when(order == F.col("_latest"), order)).alias("latest")))
+    return pairs.where(F.col("previous").isNotNull())
 
 
 def parse_documents(fetches: DataFrame) -> DataFrame:
