@@ -50,6 +50,7 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     if total:
         cols.append(F.sum("_n").over(group).alias(total))
     offsets = sizes.select(*cols)
-    out = (ranked.join(F.broadcast(offsets), keys)
+    # One row per partition is a proven small side; with groups, Spark's size check decides.
+    out = (ranked.join(offsets if within else F.broadcast(offsets), keys)
            .withColumn(name, F.col("_offset") + F.col("_local") + 1))
     return out.drop("_mid", "_part", "_local", "_offset")
