@@ -2,11 +2,14 @@
 
 A feed's episodes are ordered by publish time (then episode id). A window over the whole
 feed would put a feed holding a large share of all episodes into one task, so the order
-is split by day: each (feed, day) is ranked on its own, and the first episode of a day
-takes its predecessor from the last episode of the feed's previous day with episodes.
-That second window runs over one row per (feed, day), a number bounded by the days the
-feed has existed, not by its episodes. Quartiles come from ``percentile_approx``, whose
-partial sketches are merged after the shuffle, so no feed's gaps are gathered in one place.
+is taken apart. Episodes sharing a publish time are 0 days apart, so only the distinct
+times of a feed need ordering: they are counted with a map-side aggregate, then ranked
+per (feed, day), at most 86,400 rows each. The first time of a day takes its predecessor
+from the last time of the feed's previous day with episodes, a window over one row per
+(feed, day). The gap of each time is joined back to its episodes, many to one, which
+Spark's skew handling splits when one time holds very many episodes. Quartiles come from
+``percentile_approx``, whose partial sketches are merged after the shuffle, so no feed's
+gaps are gathered in one place.
 """
 
 from __future__ import annotations
@@ -27,22 +30,27 @@ SLOWING_FACTOR = 2.0
 def episode_gaps(episodes: DataFrame) -> DataFrame:
     """(index_id, episode_id, date_published, gap_days) for every episode after a feed's first.
 
-    Only episodes with a positive publish time count. Episodes sharing a time give gaps
-    of 0. The first episode of a feed has no gap and no row.
+    Only episodes with a positive publish time count. Of the episodes sharing a time, the
+    one with the smallest id is the gap from the feed's previous time; the others are 0.
+    The first episode of a feed has no gap and no row.
     """
-    e = (episodes.where(F.col("date_published") > 0)
-         .select("index_id", "episode_id", "date_published",
-                 F.floor(F.col("date_published") / SECONDS_PER_DAY).alias("day")))
-    in_day = Window.partitionBy("index_id", "day").orderBy("date_published", "episode_id")
-    within = e.withColumn("_prev", F.lag("date_published").over(in_day))
-    days = e.groupBy("index_id", "day").agg(F.max("date_published").alias("_day_last"))
+    e = episodes.where(F.col("date_published") > 0).select("index_id", "episode_id", "date_published")
+    times = (e.groupBy("index_id", "date_published").agg(F.min("episode_id").alias("_first_id"))
+             .withColumn("day", F.floor(F.col("date_published") / SECONDS_PER_DAY)))
+    in_day = Window.partitionBy("index_id", "day").orderBy("date_published")
+    times = times.withColumn("_prev", F.lag("date_published").over(in_day))
+    days = times.groupBy("index_id", "day").agg(F.max("date_published").alias("_day_last"))
     days = days.select("index_id", "day", F.lag("_day_last").over(
         Window.partitionBy("index_id").orderBy("day")).alias("_prev_day_last"))
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    return (within.join(days, ["index_id", "day"])
-            .where(prev.isNotNull())
-            .select("index_id", "episode_id", "date_published",
-                    ((F.col("date_published") - prev) / F.lit(SECONDS_PER_DAY)).alias("gap_days")))
+    times = (times.join(days, ["index_id", "day"])
+             .select("index_id", "date_published", "_first_id",
+                     F.coalesce(F.col("_prev"), F.col("_prev_day_last")).alias("_prev_time")))
+    first = F.col("episode_id") == F.col("_first_id")
+    gap = F.when(first, (F.col("date_published") - F.col("_prev_time")) / F.lit(SECONDS_PER_DAY)) \
+        .otherwise(F.lit(0.0))
+    return (e.join(times, ["index_id", "date_published"])
+            .where(~first | F.col("_prev_time").isNotNull())
+            .select("index_id", "episode_id", "date_published", gap.alias("gap_days")))
 
 
 def episode_cadence(episodes: DataFrame, recent_months: int = ARCHIVE_MONTHS,
