@@ -69,6 +69,11 @@ def materialize(df: DataFrame) -> DataFrame:
     shared folder. Either survives the loss of executors.
     """
     spark = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if has_checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     return write_parquet(df, f"{shared_root(spark)}/feedloom/materialized/{uuid.uuid4().hex}")
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the SparkContext has a folder for reliable checkpoints."""
+    return bool(spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())

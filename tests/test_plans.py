@@ -80,3 +80,16 @@ def test_global_rank_over_many_partitions_matches_a_sort(spark):
         seen[row[0]] = seen.get(row[0], 0) + 1
         want[row[2]] = (seen[row[0]], sizes[row[0]], 512)
     assert grouped == want
+
+
+def test_ranking_without_a_checkpoint_folder_writes_a_table(spark, monkeypatch):
+    from feedloom import storage
+    from feedloom.operators.ranking import with_global_rank
+
+    monkeypatch.setattr(storage, "has_checkpoint_dir", lambda session: False)
+    df = spark.createDataFrame([(k % 7, k) for k in range(500)], "g int, id int")
+    ranked = with_global_rank(df, [F.col("g"), F.col("id")], "rank", within=["g"])
+    files = ranked.inputFiles()
+    assert files and all("/feedloom/materialized/" in f for f in files)
+    got = {r["id"]: r["rank"] for r in ranked.collect()}
+    assert got == {k: k // 7 + 1 for k in range(500)}
