@@ -54,11 +54,14 @@ def match_asset_prefix(records: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def latest_downloads(downloads: DataFrame) -> DataFrame:
-    """The latest download attempt per record (largest fetched_at, then download_id)."""
-    row = F.struct("download_id", "url", "http_status", "content", "error")
+    """The latest download attempt per record (largest fetched_at, then download_id).
+
+    The ordering is unique, so each column takes its own ``max_by`` and still comes from
+    one attempt; a query that needs only the status never reads the image bytes.
+    """
+    order = F.struct("fetched_at", "download_id")
     return (downloads.groupBy("record_key")
-            .agg(F.max_by(row, F.struct("fetched_at", "download_id")).alias("d"))
-            .select("record_key", "d.*"))
+            .agg(*[F.max_by(c, order).alias(c) for c in ("download_id", "url", "http_status", "content", "error")]))
 
 
 def resolve_covers(found: DataFrame, downloads: DataFrame, assets: DataFrame) -> DataFrame:

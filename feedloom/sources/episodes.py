@@ -16,12 +16,15 @@ CAP_SPREAD = 64
 def dedupe_episodes(episode_items: DataFrame) -> DataFrame:
     """One row per episode_id: the delivery with the largest fetched_at.
 
-    Rows equal in (episode_id, fetched_at) are copies, so the choice is deterministic. A
-    hash aggregate with map-side partial aggregation, not a sort.
+    Rows equal in (episode_id, fetched_at) are copies, so every column can take its own
+    ``max_by`` and still come from one delivery. Separate aggregates let Spark drop the
+    ones a query does not use, so a job that needs only publish times never reads the
+    descriptions. A hash aggregate with map-side partial aggregation, not a sort.
     """
-    row = F.struct(*[c for c in EPISODE_COLUMNS if c != "episode_id"])
-    return (episode_items.groupBy("episode_id").agg(F.max_by(row, F.col("fetched_at")).alias("r"))
-            .select("episode_id", "r.*"))
+    aggs = [F.max("fetched_at").alias("fetched_at") if c == "fetched_at"
+            else F.max_by(c, "fetched_at").alias(c)
+            for c in EPISODE_COLUMNS if c != "episode_id"]
+    return episode_items.groupBy("episode_id").agg(*aggs)
 
 
 def latest_episode(episodes: DataFrame) -> DataFrame:
