@@ -93,3 +93,22 @@ def test_ranking_without_a_checkpoint_folder_writes_a_table(spark, monkeypatch):
     assert files and all("/feedloom/materialized/" in f for f in files)
     got = {r["id"]: r["rank"] for r in ranked.collect()}
     assert got == {k: k // 7 + 1 for k in range(500)}
+
+
+def test_scans_read_only_the_columns_a_job_uses(spark):
+    import re
+
+    from tests.builders import episode
+
+    folder = write_tables(spark, episode_items=[episode(1, 1, 100)],
+                          catalog_files=[catalog_file("a", name="A", podcastIndexID=1)],
+                          feed_lookups=[lookup(1, 1, {"artwork": "https://img.example/a.png"})])
+
+    def read_schemas(df):
+        return re.findall(r"ReadSchema: (struct<[^>]*>)", df._jdf.queryExecution().executedPlan().toString())
+
+    for schema in read_schemas(refresh.latest_episode(spark, folder)):
+        assert "description" not in schema and "title" not in schema
+    schemas = read_schemas(refresh.resolve_covers(spark, folder))
+    assert any("download_id" in s for s in schemas)
+    assert not any("content:binary" in s for s in schemas)
