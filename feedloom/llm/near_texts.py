@@ -6,9 +6,13 @@ similarity bounds that number; a sketch cut into more parts than that must agree
 sketch in reach in some part (the pigeonhole principle). Texts that share a part are candidates, and
 candidates are verified on their whole sets, so no link is missed and none is wrong.
 
+Pairs that share no more than a common passage are told by a short sketch of the whole sets, before
+any set is sent.
+
 Parts meet in packed form: each task sends, for every range of part keys, one row with all its keys.
 A part that many texts share would give very many pairs. There the texts are compared with the most
-typical one first; only texts that are not yet in one group need further comparisons.
+typical one first. Only texts that are not yet in one group after that are compared with each other,
+by their short sketches and a block at a time, and only what these leave becomes a pair.
 """
 
 from __future__ import annotations
@@ -26,7 +30,9 @@ from feedloom.storage import materialize
 
 PART_BITS = 256
 BAND_GROWTH = 1.4
-SMALL_GROUP = 16  # texts that are all compared with each other
+SKETCH_BITS = 1024  # of the short sketch by which most candidates are ruled out
+SMALL_GROUP = 8  # texts that are all compared with each other
+BLOCK_ROWS = 1024  # of a larger group are compared with as many others in one task
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -43,6 +49,12 @@ def set_name(items: np.ndarray) -> int:
     return int(mix(np.array([mix(items + np.uint64(1)).sum() + np.uint64(len(items))], np.uint64)).view(np.int64)[0])
 
 
+def short_sketch(items: np.ndarray) -> bytes:
+    """Every shingle flips one of SKETCH_BITS bits."""
+    flips = np.bincount((mix(items + np.uint64(7)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(flips & 1).tobytes()
+
+
 class Sketches:
     """Sizes of bands and parts for a similarity of ``percent`` in 100."""
 
@@ -76,18 +88,18 @@ class Sketches:
 
 
 def _text_sets(texts: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set) of each text; an empty text has no set."""
+    """(doc_id, n_shingles, set, sketch) of each text; an empty text has neither of the last two."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names = np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows
+            sizes, names, short = np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows, [None] * batch.num_rows
             for row, words in word_hashes(batch.column(1).to_pylist()):
                 items = shingles(words, width)
-                sizes[row], names[row] = len(items), set_name(items)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(names, pa.int64())],
-                                             ["doc_id", "n_shingles", "set"])
+                sizes[row], names[row], short[row] = len(items), set_name(items), short_sketch(items)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(names, pa.int64()), pa.array(short, pa.binary())],
+                                             ["doc_id", "n_shingles", "set", "sketch"])
 
-    return texts.mapInArrow(read, "doc_id long, n_shingles long, set long")
+    return texts.mapInArrow(read, "doc_id long, n_shingles long, set long, sketch binary")
 
 
 def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> DataFrame:
@@ -162,27 +174,89 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
             .sortWithinPartitions("range").mapInArrow(meet, "part long, set long"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """(a, b) pairs with the columns of both sets, those of a first."""
+    one = sets.select(F.col("set").alias("_a"), *[F.col(c).alias(f"{c}_a") for c in columns])
+    two = sets.select(F.col("set").alias("_b"), *[F.col(c).alias(f"{c}_b") for c in columns])
+    joined = spread_join(spread_join(pairs, one, "a", "_a"), two, "b", "_b")
+    return joined.select("a", "b", *[f"{c}_a" for c in columns], *[f"{c}_b" for c in columns])
+
+
+def _fits(one: np.ndarray, two: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and short sketches allow two sets to be similar enough."""
+    differ = np.bitwise_count(x ^ y).sum(-1, dtype=np.int64)
+    return (differ * (100 + percent) <= (one + two) * (100 - percent)) & (100 * np.minimum(one, two) >= percent * np.maximum(one, two))
+
+
+def _sketch_rows(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def _in_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs of sets that their sizes and short sketches don't rule out."""
+
+    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (batch.column(k).to_numpy() for k in (2, 4))
+            fits = _fits(one, two, _sketch_rows(batch.column(3)), _sketch_rows(batch.column(5)), percent)
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(fits)) for c in batch.columns[:2]], ["a", "b"])
+
+    return _with_both(pairs, sets, "n_shingles", "sketch").mapInArrow(rule_out, "a long, b long")
+
+
+def _across(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs in reach among (part, size, set, component) rows that share a part but no component."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        name, of, block, size = (group.column(c).to_numpy() for c in ("set", "component", "block", "n_shingles"))
+        sketch = _sketch_rows(group.column("sketch"))
+        within = group.column("one")[0].as_py() == group.column("two")[0].as_py()
+        a, b = [name[:0]], [name[:0]]
+        for k in range(len(name) - 1):
+            rest = slice(k + 1, None)
+            near = _fits(size[k], size[rest], sketch[k], sketch[rest], percent) & (of[rest] != of[k])
+            near &= within | (block[rest] != block[k])
+            b.append(name[rest][near])
+            a.append(np.full(len(b[-1]), name[k]))
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    rows = (spread_join(parts, sets.select(F.col("set").alias("_set"), "n_shingles", "sketch"), "set", "_set")
+            .withColumn("block", F.pmod(F.xxhash64("set"), blocks))
+            .withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .select("part", "set", "component", "n_shingles", "sketch", "block",
+                    F.least("block", "_with").alias("one"), F.greatest("block", "_with").alias("two")))
+    return rows.groupBy("part", "one", "two").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) pairs of sets that are similar enough, compared on their whole shingles."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("_set")).distinct()
+    needed = spread_join(sets.select("set", "doc"), needed, "set", "_set", "left_semi")
+
+    def items_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            expected = batch.column(0).to_pylist()
+            for row, words in word_hashes(batch.column(1).to_pylist()):
+                items = shingles(words, width)
+                if set_name(items) == expected[row]:  # another row may have the same doc_id
+                    yield pa.RecordBatch.from_arrays([pa.array([expected[row]]), pa.array([items.tobytes()], pa.binary())],
+                                                     ["set", "items"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                fits = 100 * min(len(x), len(y)) >= percent * max(len(x), len(y))
-                if fits:
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    fits = 100 * common >= percent * (len(both) - common)
-                keep.append(fits)
+                both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)])
+                both.sort(kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
+                keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    one = sets.select(F.col("set").alias("_a"), F.col("items").alias("x"))
-    two = sets.select(F.col("set").alias("_b"), F.col("items").alias("y"))
-    full = pairs.join(one, F.col("a") == F.col("_a")).join(two, F.col("b") == F.col("_b")).select("a", "b", "x", "y")
-    return full.mapInArrow(compare, "a long, b long")
+    items = materialize(texts.join(small(materialize(needed)), F.col("doc_id") == F.col("doc")).select("set", "text")
+                        .mapInArrow(items_of, "set long, items binary"))
+    return _with_both(pairs, items, "items").mapInArrow(compare, "a long, b long")
 
 
 def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -191,63 +265,43 @@ def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     Texts are compared whole as sets of ``width``-word shingles, A-Z lower-cased; a text with fewer
     words is one shingle. Two are linked when they share at least ``percent`` in 100 of the shingles
     of both. Returns one row per document: doc_id, n_shingles and component_id, the smallest doc_id
-    reachable by links. Null and empty texts are linked with nothing.
+    reachable by links. Null and empty texts and documents without a doc_id are linked with nothing.
     """
-    texts = docs.select("doc_id", "text")
-    own = materialize(_text_sets(texts, width))
+    own = materialize(_text_sets(docs.select("doc_id", "text"), width))
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     parts = materialize(_shared_parts(texts, width, percent, max(4096, own.count() // 64)).distinct())
 
-    wanted = spread_join(own.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("_doc")),
-                         parts.select(F.col("set").alias("_set")).distinct(), "set", "_set", "left_semi")
-    wanted = small(materialize(wanted.withColumnRenamed("set", "_set")))
-
-    def items_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            expected = batch.column(0).to_pylist()
-            for row, words in word_hashes(batch.column(1).to_pylist()):
-                items = shingles(words, width)
-                if set_name(items) == expected[row]:  # another row may have the same doc_id
-                    yield pa.RecordBatch.from_arrays([pa.array([expected[row]]), pa.array([items.tobytes()], pa.binary())],
-                                                     ["set", "items"])
-
-    sets = materialize(texts.join(wanted, F.col("doc_id") == F.col("_doc")).select("_set", "text")
-                       .mapInArrow(items_of, "set long, items binary"))
-
-    links, components, still = None, None, parts
-    while True:
-        sizes = still.groupBy("part").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("part", "_part")
-        sized = materialize(spread_join(still, sizes, "part", "_part").drop("_part"))
-        few = sized.where(F.col("size") <= SMALL_GROUP).groupBy("part").agg(F.collect_set("set").alias("all"))
-        pairs = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
-        many = sized.where(F.col("size") > SMALL_GROUP)
-        if more := many.limit(1).count() > 0:
-            # The most typical text shares the most parts with others.
-            degree = many.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
-            many = spread_join(many, degree, "set", "_set").drop("_set")
-            centre = (many.groupBy("part").agg(F.max("degree").alias("_degree")).withColumnRenamed("part", "_part"))
-            centre = (spread_join(many, centre, "part", "_part").where("degree = _degree").groupBy("part")
-                      .agg(F.min("set").alias("centre")).withColumnRenamed("part", "_part"))
-            many = materialize(spread_join(many, centre, "part", "_part").where("set != centre").select("part", "set", "centre"))
-            pairs = pairs.union(many.select(F.least("set", "centre"), F.greatest("set", "centre")))
-        found = materialize(_verified(pairs.distinct(), sets, percent))
-        links = found if links is None else links.union(found)
-        if more or components is None or found.limit(1).count():
-            components = connected_components(links)
-        if not more:
-            break
-        # Only parts whose texts are not all in one group can give links that matter.
-        many = (spread_join(many.select("part", "set"), components, "set", "node", "left")
-                .withColumn("component", F.coalesce("component", "set")).drop("node"))
-        apart = (many.groupBy("part").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                 .where("_low != _high").withColumnRenamed("part", "_part"))
-        still = materialize(spread_join(many, apart, "part", "_part", "left_semi").select("part", "set"))
-        if not still.limit(1).count():
-            break
-
-    first = own.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("least"))
+    sets = materialize(own.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc")))
+
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("part", "_part")
+    sized = materialize(spread_join(parts, sizes, "part", "_part").drop("_part"))
+    few = sized.where(F.col("size") <= SMALL_GROUP).groupBy("part").agg(F.collect_set("set").alias("all"))
+    pairs = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
+    many = sized.where(F.col("size") > SMALL_GROUP)
+    # The most typical text of a group shares the most parts with others.
+    degree = many.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
+    centre = (spread_join(many, degree, "set", "_set").groupBy("part")
+              .agg(F.max_by("set", F.struct("degree", "set")).alias("centre"))
+              .select(F.col("part").alias("_part"), "centre"))
+    stars = spread_join(many, centre, "part", "_part").where("set != centre")
+    pairs = pairs.union(stars.select(F.least("set", "centre"), F.greatest("set", "centre"))).distinct()
+    links = materialize(_verified(materialize(_in_reach(pairs, sets, percent)), texts, sets, width, percent))
+    components = connected_components(links)
+
+    # Only parts whose texts are not all in one group can give links that matter.
+    many = (spread_join(many, components, "set", "node", "left")
+            .withColumn("component", F.coalesce("component", "set")).drop("node"))
+    apart = (many.groupBy("part").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+             .where("_low != _high").withColumnRenamed("part", "_part"))
+    across = materialize(_across(spread_join(many, apart, "part", "_part", "left_semi"), sets, percent))
+    more = materialize(_verified(across, texts, sets, width, percent))
+    if more.limit(1).count():
+        components = connected_components(links.union(more))
+
+    first = own.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("least"))
     of = materialize(spread_join(first, components, "set", "node", "left").select(
         F.col("set").alias("_set"), "least", F.coalesce("component", "set").alias("component")))
     least = of.groupBy("component").agg(F.min("least").alias("component_id")).withColumnRenamed("component", "_c")
     of = spread_join(of, least, "component", "_c").select("_set", "component_id")
     return (spread_join(own, of, "set", "_set", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
