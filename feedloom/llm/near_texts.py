@@ -30,7 +30,7 @@ from feedloom.storage import materialize
 
 PART_BITS = 256
 BAND_GROWTH = 1.4
-SKETCH_BITS = 1024  # of the short sketch by which most candidates are ruled out
+SKETCH_BITS = 1024  # of the smallest short sketch; larger sets have as many bits as shingles, to a power of two
 SMALL_GROUP = 8  # texts that are all compared with each other
 BLOCK_ROWS = 1024  # of a larger group are compared with as many others in one task
 
@@ -50,8 +50,9 @@ def set_name(items: np.ndarray) -> int:
 
 
 def short_sketch(items: np.ndarray) -> bytes:
-    """Every shingle flips one of SKETCH_BITS bits."""
-    flips = np.bincount((mix(items + np.uint64(7)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    """Every shingle flips one bit. Larger sketches fold to smaller ones, as their lengths are powers of two."""
+    bits = max(SKETCH_BITS, 1 << (len(items) - 1).bit_length())
+    flips = np.bincount((mix(items + np.uint64(7)) % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(flips & 1).tobytes()
 
 
@@ -188,8 +189,12 @@ def _fits(one: np.ndarray, two: np.ndarray, x: np.ndarray, y: np.ndarray, percen
     return (differ * (100 + percent) <= (one + two) * (100 - percent)) & (100 * np.minimum(one, two) >= percent * np.maximum(one, two))
 
 
-def _sketch_rows(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+def _folded(sketches: list[bytes], length: int) -> np.ndarray:
+    """Short sketches folded to ``length`` bytes, as rows of 64-bit words."""
+    out = np.empty((len(sketches), length // 8), np.uint64)
+    for k, sketch in enumerate(sketches):
+        out[k] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, length // 8), axis=0)
+    return out
 
 
 def _in_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,7 +203,12 @@ def _in_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (batch.column(k).to_numpy() for k in (2, 4))
-            fits = _fits(one, two, _sketch_rows(batch.column(3)), _sketch_rows(batch.column(5)), percent)
+            x, y = (np.array(batch.column(k).to_pylist(), object) for k in (3, 5))
+            length = np.minimum([len(v) for v in x], [len(v) for v in y]) if len(x) else np.zeros(0, int)
+            fits = np.zeros(len(x), bool)
+            for size in np.unique(length):
+                own = length == size
+                fits[own] = _fits(one[own], two[own], _folded(x[own], size), _folded(y[own], size), percent)
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(fits)) for c in batch.columns[:2]], ["a", "b"])
 
     return _with_both(pairs, sets, "n_shingles", "sketch").mapInArrow(rule_out, "a long, b long")
@@ -209,7 +219,8 @@ def _across(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         name, of, block, size = (group.column(c).to_numpy() for c in ("set", "component", "block", "n_shingles"))
-        sketch = _sketch_rows(group.column("sketch"))
+        sketch = group.column("sketch").to_pylist()
+        sketch = _folded(sketch, min(map(len, sketch)))
         within = group.column("one")[0].as_py() == group.column("two")[0].as_py()
         a, b = [name[:0]], [name[:0]]
         for k in range(len(name) - 1):
