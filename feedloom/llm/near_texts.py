@@ -83,8 +83,8 @@ class Sketches:
             np.bitwise_xor.at(sketch, (bit // np.uint64(PART_BITS)).astype(np.int64), mix(bit + np.uint64(1)))  # equal bits cancel
             key = mix(sketch + mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)))
             empty = sketch == 0
-            # All parts that agree may be empty only if there are that many.
-            keys.append(key if empty.sum() >= self.agree[b] else key[~empty])
+            # Linked sets share at least two of these keys: with fewer empty parts, two that agree are not empty.
+            keys.append(key if empty.sum() >= self.agree[b] - 1 else key[~empty])
         return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -287,7 +287,9 @@ def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("part", "_part")
     sized = materialize(spread_join(parts, sizes, "part", "_part").drop("_part"))
     few = sized.where(F.col("size") <= SMALL_GROUP).groupBy("part").agg(F.collect_set("set").alias("all"))
-    pairs = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
+    # Linked texts share two parts. If one of them is in a larger group, the pair is met there.
+    pairs = (few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
+             .groupBy("a", "b").count().where("count > 1").select("a", "b"))
     many = sized.where(F.col("size") > SMALL_GROUP)
     # The most typical text of a group shares the most parts with others.
     degree = many.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
