@@ -29,6 +29,19 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
+def with_json(df: DataFrame, text: Column, name: str = "v") -> DataFrame:
+    """Add the VARIANT of a text that is one whole JSON value; null for anything else.
+
+    The JSON parser stops at the end of the first value. The text is parsed as a member between
+    a brace and another member, so whatever follows its value breaks the object or adds a key.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"e":1}')))
+    parsed = computed_once(df.withColumn("_json", wrapped))
+    keys = F.map_keys(F.try_variant_get("_json", "$", "map<string,variant>"))
+    whole = F.when(F.size(keys) == 2, F.try_variant_get("_json", "$.v", "variant"))
+    return computed_once(parsed.withColumn(name, whole).drop("_json"))
+
+
 def _field(v: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(v, path, typ)
 
@@ -54,8 +67,7 @@ def catalog_columns(v: Column) -> list[Column]:
 def decode_catalog(catalog_files: DataFrame) -> DataFrame:
     """Decode every counted catalog file; ``error`` is null for one valid JSON object."""
     files = scan_files(catalog_files.select("file_name", "content"), CATALOG_EXTENSIONS)
-    parsed = computed_once(files.select("file_name", "record_key",
-                                        F.try_parse_json(F.col("content").cast("string")).alias("v")))
+    parsed = with_json(files, F.col("content").cast("string")).select("file_name", "record_key", "v")
     error = (F.when(F.col("v").isNull(), F.lit("invalid JSON"))
              .when(~is_object(F.col("v")), F.lit("not a JSON object")))
     return parsed.select("file_name", "record_key", *catalog_columns(F.col("v")), error.alias("error"))

@@ -25,8 +25,10 @@ _CHANNEL = T.StructType([
 ])
 RSS_SCHEMA = T.StructType([T.StructField("channel", _CHANNEL), T.StructField("_corrupt", _S)])
 
-# Root element test: optional XML declaration, comments, doctype, then '<rss'.
-_RSS_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--(?s:.*?)-->\s*|<!DOCTYPE[^>]*>\s*)*<rss[\s>/]"
+# What may stand around the root element: declarations, stylesheet lines and comments; before it also a DOCTYPE.
+_MISC = r"\s+|<\?(?s:.*?)\?>|<!--(?s:.*?)-->"
+_DOCTYPE = r"""<!DOCTYPE(?:[^\[>"']|"[^"]*"|'[^']*')*+(?:\[(?s:.*?)\]\s*)?>"""
+_RSS_START = rf"^(?:{_MISC}|{_DOCTYPE})*+<rss[\s>/]"
 
 DOCUMENT_COLUMNS = ["rss_feed", "doc_id", "managing_editor", "web_master", "description",
                     "itunes_author", "owner_name", "owner_email", "items", "error"]
@@ -61,13 +63,15 @@ def fetch_pairs(feed_documents: DataFrame) -> DataFrame:
 def parse_documents(fetches: DataFrame) -> DataFrame:
     """Parse fetched documents; ``error`` is null for a well-formed RSS document with a channel."""
     ok = F.col("http_status") == 200
-    x = F.when(ok, F.from_xml(F.col("content"), RSS_SCHEMA,
+    content = F.regexp_replace("content", "^\ufeff", "")  # a byte order mark
+    x = F.when(ok, F.from_xml(content, RSS_SCHEMA,
                               {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
     ch = F.col("x.channel")
     error = (F.when(~ok, F.format_string("http status %d", "http_status"))
              .when(F.col("x._corrupt").isNotNull(), F.lit("not well-formed XML"))
-             .when(~F.col("content").rlike(_RSS_ROOT), F.lit("root element is not rss"))
-             .when(ch.isNull(), F.lit("rss document without a channel")))
+             .when(~content.rlike(_RSS_START), F.lit("root element is not rss"))
+             .when(ch.isNull(), F.lit("rss document without a channel"))
+             .when(~F.substring_index(content, "</rss", -1).rlike(rf"^\s*>(?:{_MISC})*+$"), F.lit("text after the root element")))
 
     def text(c):
         return F.when(F.col("error").isNull(), F.coalesce(c, F.lit("")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.barrier import computed_once
-from feedloom.sources.catalog import is_object
+from feedloom.sources.catalog import is_object, with_json
 
 FEED_COLUMNS = ["index_id", "lookup_id", "outcome", "title", "image", "artwork", "last_update_time",
                 "itunes_id", "episode_count"]
@@ -52,8 +52,8 @@ def decode_lookups(lookups: DataFrame) -> DataFrame:
     def number(path):
         return F.when(found, F.coalesce(F.try_variant_get("v", path, "bigint"), F.lit(0).cast("bigint")))
 
-    parsed = computed_once(lookups.select("index_id", "lookup_id", "http_status",
-                                          F.when(F.col("http_status") == 200, F.try_parse_json("body")).alias("v")))
+    parsed = with_json(lookups.select("index_id", "lookup_id", "http_status", "body"),
+                       F.when(F.col("http_status") == 200, F.col("body"))).drop("body")
     return (parsed.select("index_id", "lookup_id", "v", outcome.alias("outcome"), reason.alias("reason"))
             .select("index_id", "lookup_id", "outcome",
                     text("$.feed.title").alias("title"), text("$.feed.image").alias("image"),
