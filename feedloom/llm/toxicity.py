@@ -10,9 +10,11 @@ whole texts; the chance that no passage is toxic carries them to the passages in
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +50,16 @@ def fit_toxicity(labelled: DataFrame, labels: DataFrame, per_label: int = 2500)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("toxic") == 1, per_label / max(1, sizes.get(1, 0))).otherwise(per_label / max(1, sizes.get(0, 0)))
     sample = labels.where(draw < share).withColumnRenamed("doc_id", "_id")  # bounded by per_label
-    rows = (labelled.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).where("text IS NOT NULL")
-            .select("text", "toxic").collect())
-    rows = sorted(map(tuple, rows))
-    return train_toxicity([r[0] for r in rows], [r[1] for r in rows])
+    texts = labelled.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).where("text IS NOT NULL").select("text", "toxic")
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        model = train_toxicity([r[0] for r in rows], [r[1] for r in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([model.pull.tobytes()], pa.binary()), pa.array([model.bias])], ["pull", "bias"])
+
+    # The sample is bounded, so one task trains on it; the driver only gets the model.
+    found = texts.repartition(1).mapInArrow(train, "pull binary, bias double").first()
+    return ToxicityModel(np.frombuffer(found["pull"], np.float32), found["bias"]) if found else train_toxicity([], [])
 
 
 def _bags(texts: list[str]):
