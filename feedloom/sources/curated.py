@@ -168,6 +168,26 @@ def decode_curated(curated_files: DataFrame) -> DataFrame:
     return files.mapInArrow(_decode_batches, _DECODED_DDL)
 
 
+def _explain_batches(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        reasons = []
+        for text in batch.column("content").to_pylist():
+            try:
+                decode_record(text or "")
+                reasons.append(None)
+            except RecordError as exc:
+                reasons.append(str(exc))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(reasons, pa.string())], names=[*batch.schema.names, "reason"])
+
+
+def explain_files(curated_files: DataFrame) -> DataFrame:
+    """(file_name, content, modified) files with ``reason``: why the text of one is no record, else null."""
+    files = curated_files.select("file_name", F.col("content").cast("string").alias("content"), "modified")
+    return files.mapInArrow(_explain_batches, "file_name string, content string, modified timestamp, reason string")
+
+
 def normalized_columns() -> list:
     """Zero-filled expressions of the eight curated fields (tags stay null when null)."""
     w = F.col("weekly_downloads_avg")
