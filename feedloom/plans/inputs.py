@@ -12,6 +12,7 @@ from feedloom.plans.contacts import documents
 from feedloom.plans.refresh import feeds
 from feedloom.sources import feeds as feed_source
 from feedloom.sources import fetch
+from feedloom.sources import episodes as episode_source
 from feedloom.sources.documents import latest_fetches
 
 # Endpoint of the feed index that answers lookups by feed id.
@@ -55,6 +56,34 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.select(F.inline_outer(per_record)).where(F.col("kind").isNotNull())
 
 
+def plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request of a full fetch run once, with the number of catalog records that need it.
+
+    Index requests are relative to the index's address. Episode lists and covers are only
+    asked for where the feed's latest lookup found it.
+    """
+    found = (feeds(spark, tables_dir).where((F.col("outcome") == "found") & (F.col("index_id") > 0))
+             .select("index_id", "artwork"))
+    cat = catalog(spark, tables_dir).select("index_id", "rss_feed").join(found, "index_id", "left")
+
+    def request(kind: str, needed, url):
+        return F.when(needed, F.struct(F.lit(kind).alias("kind"), url.alias("url")))
+
+    per_record = F.array(
+        request("feed", F.col("index_id") > 0, F.format_string("podcasts/byfeedid?id=%d", "index_id")),
+        request("episodes", F.col("artwork").isNotNull(), F.format_string("episodes/byfeedid?id=%d&max=1000", "index_id")),
+        request("document", F.col("rss_feed") != "", F.col("rss_feed")),
+        request("cover", F.col("artwork") != "", F.col("artwork")),
+    )
+    return (cat.select(F.inline_outer(per_record)).where(F.col("kind").isNotNull())
+            .groupBy("kind", "url").agg(F.count(F.lit(1)).alias("n_records")))
+
+
+def decode_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed episodes of every episode list that a fetch run received."""
+    return episode_source.decode_episodes(storage.load(spark, tables_dir, "fetched_responses"))
+
+
 def landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses already landed in the input tables, latest per request key."""
     look = (feed_source.latest_lookups(storage.load(spark, tables_dir, "feed_lookups"))

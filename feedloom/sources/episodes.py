@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.sources.catalog import is_object, with_json
+
 EPISODE_COLUMNS = ["episode_id", "index_id", "fetched_at", "title", "link", "description",
                    "date_published", "duration", "episode", "season", "image"]
 
@@ -13,6 +15,45 @@ EPISODE_COLUMNS = ["episode_id", "index_id", "fetched_at", "title", "link", "des
 CAP_SPREAD = 64
 
 
+# Fields of an index item, by column.
+_ITEM_TEXTS = {"title": "title", "link": "link", "description": "description", "image": "image"}
+_ITEM_NUMBERS = {"episode_id": "id", "date_published": "datePublished", "duration": "duration",
+                 "episode": "episode", "season": "season"}
+
+
+def decode_episodes(responses: DataFrame) -> DataFrame:
+    """One typed row per episode of the index's episode lists, in the order the index returned them.
+
+    ``responses`` are raw answers; those of kind 'episodes' are read, copies of a
+    response_id once. ``outcome`` is 'items', 'empty' for a list without episodes or
+    'error' for an answer that holds no readable list. The last two give one row without
+    an episode, so a failed request never looks like a feed without episodes.
+    """
+    lists = (responses.where(F.col("kind") == "episodes")
+             .select("response_id", "index_id", "http_status", "body").dropDuplicates(["response_id"]))
+    text = F.col("body").cast("string")
+    parsed = with_json(lists, F.when((F.col("http_status") == 200) & F.is_valid_utf8(text), text))
+    member = F.try_variant_get("v", "$.items", "variant")
+    items = F.try_variant_get("v", "$.items", "array<variant>")
+    outcome = (F.when(F.col("v").isNull() | ~is_object(F.col("v")), F.lit("error"))
+               .when(member.isNull() | F.is_variant_null(member) | (F.size(items) == 0), F.lit("empty"))
+               .when(F.forall(items, lambda i: F.coalesce(is_object(i), F.lit(False))), F.lit("items"))
+               .otherwise(F.lit("error")))
+    rows = (parsed.select("response_id", "index_id", outcome.alias("outcome"), items.alias("items"))
+            .select("response_id", "index_id", "outcome",
+                    F.posexplode_outer(F.when(F.col("outcome") == "items", F.col("items"))).alias("pos", "item")))
+
+    def field(column: str):
+        if column in _ITEM_TEXTS:
+            value = F.coalesce(F.try_variant_get("item", f"$.{_ITEM_TEXTS[column]}", "string"), F.lit(""))
+        else:
+            value = F.coalesce(F.try_variant_get("item", f"$.{_ITEM_NUMBERS[column]}", "bigint"), F.lit(0).cast("bigint"))
+        return F.when(F.col("pos").isNotNull(), value).alias(column)
+
+    return rows.select("response_id", "index_id", "outcome", "pos",
+                       *[field(c) for c in EPISODE_COLUMNS if c not in ("index_id", "fetched_at")])
+
+
 def dedupe_episodes(episode_items: DataFrame) -> DataFrame:
     """One row per episode_id: the delivery with the largest fetched_at.
 

@@ -5,6 +5,7 @@ import pytest
 from feedloom.functions.text import slugify
 from feedloom.sources.catalog import decode_catalog
 from feedloom.sources.documents import parse_documents
+from feedloom.sources.episodes import decode_episodes
 from feedloom.sources.feeds import decode_lookups
 from tests.builders import rss
 
@@ -42,3 +43,18 @@ def test_lookup_body_is_one_json_value(spark):
 def test_slug_of_decomposed_letters(spark):
     names = spark.createDataFrame([("Binär",), ("Binär",)], "name string")
     assert [r[0] for r in names.select(slugify(names["name"])).collect()] == ["binar", "binar"]
+
+
+def test_episode_lists_give_rows_in_order_and_tell_failures_from_empty_lists(spark):
+    two = b'{"items": [{"id": 9, "title": "<b>x</b>", "datePublished": 5, "more": 1}, {"id": 8, "title": null}]}'
+    bodies = {1: (200, two), 2: (200, b'{"items": []}'), 3: (200, b'{"items": null}'), 4: (200, b"{}"), 5: (500, two),
+              6: (200, None), 7: (200, b'{"items": [1]}'), 8: (200, b'{"items": {}}'), 9: (200, two + b"x"), 10: (200, b"[]"),
+              11: (200, b'{"items": [null]}'), 12: (200, b'{"items": [{"title": "\xff"}]}'), 13: (None, two)}
+    rows = [(k, "episodes", 70 + k, status, body) for k, (status, body) in bodies.items()]
+    rows += [rows[0], (99, "feed", 1, 200, two)]
+    responses = spark.createDataFrame(rows, "response_id long, kind string, index_id long, http_status int, body binary")
+    got = decode_episodes(responses).orderBy("response_id", "pos").collect()
+    assert [(r["pos"], r["episode_id"], r["title"], r["date_published"], r["image"]) for r in got[:2]] == [
+        (0, 9, "<b>x</b>", 5, ""), (1, 8, "", 0, "")]
+    assert {r["response_id"]: r["outcome"] for r in got} == {1: "items", 2: "empty", 3: "empty", 4: "empty"} | dict.fromkeys(range(5, 14), "error")
+    assert len(got) == 14 and all(r["pos"] is None and r["title"] is None and r["season"] is None for r in got[2:])

@@ -117,3 +117,17 @@ def test_fetching_asks_each_distinct_request_once(spark):
     ]
     replayed = inputs.fetch_responses(spark, folder).where(F.col("kind") == "feed").collect()
     assert [(r["request_key"], r["status"]) for r in replayed] == [("1", 200)]
+
+
+def test_a_fetch_run_plans_each_request_once(spark):
+    folder = write_tables(
+        spark,
+        catalog_files=[catalog_file("a", podcastIndexID=1, rssFeed="https://f.example/1"),
+                       catalog_file("b", podcastIndexID=1, rssFeed="https://f.example/1"),
+                       catalog_file("gone", podcastIndexID=2), catalog_file("plain", podcastIndexID=0, rssFeed="")],
+        feed_lookups=[lookup(1, 1, {"artwork": "https://img.example/a.png"}), lookup(2, 2, []), lookup(3, 0, {"artwork": "x"})],
+    )
+    assert {tuple(r) for r in inputs.plan_requests(spark, folder).collect()} == {
+        ("feed", "podcasts/byfeedid?id=1", 2), ("feed", "podcasts/byfeedid?id=2", 1),
+        ("episodes", "episodes/byfeedid?id=1&max=1000", 2), ("document", "https://f.example/1", 2),
+        ("cover", "https://img.example/a.png", 2)}
