@@ -284,28 +284,31 @@ def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     sets = materialize(own.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc")))
 
-    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("part", "_part")
-    sized = materialize(spread_join(parts, sizes, "part", "_part").drop("_part"))
-    few = sized.where(F.col("size") <= SMALL_GROUP).groupBy("part").agg(F.collect_set("set").alias("all"))
-    # Linked texts share two parts. If one of them is in a larger group, the pair is met there.
-    pairs = (few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
-             .groupBy("a", "b").count().where("count > 1").select("a", "b"))
-    many = sized.where(F.col("size") > SMALL_GROUP)
+    # Few parts have many texts, so only their sizes are kept and joined.
+    large = (parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_GROUP)
+             .withColumnRenamed("part", "_part"))
+    sized = materialize(spread_join(parts, small(materialize(large)), "part", "_part", "left").drop("_part"))
+    few = sized.where("size IS NULL").groupBy("part").agg(F.collect_set("set").alias("all"))
+    together = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
+    many = sized.where("size IS NOT NULL")
     # The most typical text of a group shares the most parts with others.
     degree = many.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
     centre = (spread_join(many, degree, "set", "_set").groupBy("part")
               .agg(F.max_by("set", F.struct("degree", "set")).alias("centre"))
               .select(F.col("part").alias("_part"), "centre"))
-    stars = spread_join(many, centre, "part", "_part").where("set != centre")
-    pairs = pairs.union(stars.select(F.least("set", "centre"), F.greatest("set", "centre"))).distinct()
+    stars = spread_join(many, small(materialize(centre)), "part", "_part").where("set != centre")
+    # Linked texts share two parts. If one of them is in a larger group, the pair is met there at the latest.
+    pairs = (together.union(stars.select(F.least("set", "centre"), F.greatest("set", "centre")))
+             .groupBy("a", "b").count().where("count > 1").select("a", "b"))
     links = materialize(_verified(materialize(_in_reach(pairs, sets, percent)), texts, sets, width, percent))
     components = connected_components(links)
 
     # Only parts whose texts are not all in one group can give links that matter.
-    many = (spread_join(many, components, "set", "node", "left")
-            .withColumn("component", F.coalesce("component", "set")).drop("node"))
+    many = materialize(spread_join(many, components, "set", "node", "left")
+                       .withColumn("component", F.coalesce("component", "set")).drop("node"))
     apart = (many.groupBy("part").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-             .where("_low != _high").withColumnRenamed("part", "_part"))
+             .where("_low != _high").select(F.col("part").alias("_part")))
+    apart = small(materialize(apart))
     across = materialize(_across(spread_join(many, apart, "part", "_part", "left_semi"), sets, percent))
     more = materialize(_verified(across, texts, sets, width, percent))
     if more.limit(1).count():
