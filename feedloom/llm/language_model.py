@@ -1,18 +1,23 @@
 """Scoring texts with a log-bilinear neural model trained by noise-contrastive estimation.
 
-The most frequent words are symbols of their own; every other word belongs to a class by its last
-letters. The model predicts the next symbol from the two before it: each context symbol adds a
-vector for its place, and the sum is matched with the vector of each candidate. Within its class, a
-word is predicted by its share of the class. One batched matrix product gives the normalising sum
-for every context, so the probabilities of all continuations of a text add up to one.
+The model predicts each word from the two before it. Every word seen often enough to learn from has a
+vector of its own as a candidate; their number grows about with the square root of the corpus. All other
+words are one candidate for each class of last letters, and within it a word is predicted by its share.
+Words of a class also share a vector, which carries what is known of their ending to the less common ones.
+
+As context, the most frequent words are symbols of their own, and every other word stands for its class.
+The number of these symbols grows with the fourth root of the corpus, so that the normalising sums of all
+pairs of them fit in a table: the sum over all candidates is a matrix product of the two places' factors.
+The probabilities of all continuations of a text so add up to one.
 
 Word counts cover every training text and are joined, not broadcast; only words that make up at
-least a 2^-20th of all tokens, so at most 2^20 of them, are sent to the tasks. Each task trains on
+least a 2^-20th of all tokens or have a vector of their own are sent to the tasks. Each task trains on
 its own texts, and the models are averaged with the number of examples as weights.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -26,34 +31,44 @@ from pyspark.sql import functions as F
 from feedloom.llm.common import blocks, mix, words_of
 from feedloom.storage import materialize
 
-SHORTLIST = 384  # symbols of single words, with the end of a text as the first
+SINGLES = 384  # least number of context symbols of single words, with the end of a text as the first
 CLASSES = 128
-SYMBOLS = SHORTLIST + CLASSES
 END = 0
 DIMS = 32
 NOISE = 64
 BATCH = 4096
 FREQUENT = 1 << 20
+LEARNED = 64  # a word has its own vector if it occurs at least sqrt(tokens) / LEARNED times
+DAMPING = 30.0  # squared slopes that every parameter starts with
 PRIOR = 0.1  # added to every count; an unseen word counts as one more word of its class
 CHUNK_BYTES = 4 << 20
 
 
 @dataclass
 class WordModel:
-    """Frequent words by hash with counts and symbols, corpus totals, and the network's parameters."""
+    """Frequent words by hash with counts and candidates, corpus totals, and the network's parameters.
+
+    The first candidates are the context symbols: single words, then classes. ``kinds`` has the symbol
+    that stands for each candidate as context; ``floor`` is the least count of a frequent word.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
+    candidates: np.ndarray
+    kinds: np.ndarray
+    singles: int
+    floor: float
     tokens: int
     types: int
     texts: int
     class_mass: np.ndarray
     params: np.ndarray
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Vectors of the symbol before, of the one before that, and of the candidate; last column: bias."""
-        return tuple(self.params.reshape(3, SYMBOLS, DIMS + 1))
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors of the symbol before, of the one before that, of each symbol's and each candidate's own; biases."""
+        symbols, n = self.singles + CLASSES, len(self.kinds)
+        *shared, own, bias = np.split(self.params, np.cumsum([symbols * DIMS] * 3 + [n * DIMS]))
+        return *(t.reshape(symbols, DIMS) for t in shared), own.reshape(n, DIMS), bias
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, list]]:
@@ -103,84 +118,107 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _sequence(model: WordModel, texts: list):
-    """Symbols of all texts in a row, each text closed by END, with the two symbols before each."""
+    """Candidates of all texts in a row, each text closed by END, with the two context symbols before each."""
     row, word, group = _tokens(texts)
     at = np.minimum(np.searchsorted(model.words, word), max(0, len(model.words) - 1))
     frequent = model.words[at] == word if len(model.words) else np.zeros(len(word), bool)
-    symbol = SHORTLIST + group
+    candidate = model.singles + group
     if len(model.words):
-        symbol = np.where(frequent, model.symbols[at], symbol)
+        candidate = np.where(frequent, model.candidates[at], candidate)
     line = np.full(len(word) + len(texts), END)
-    line[np.arange(len(word)) + row] = symbol
-    one = np.concatenate([[END], line[:-1]])
+    line[np.arange(len(word)) + row] = candidate
+    one = np.concatenate([[END], model.kinds[line[:-1]]])
     two = np.where(one == END, END, np.concatenate([[END], one[:-1]]))
     return row, word, at, frequent, line, one, two
 
 
-def _train(model: WordModel, log_share: np.ndarray, line, one, two, squares: np.ndarray, rng, rate: float) -> None:
+def _sums(ids: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of ``values`` for each id."""
+    places = (ids[:, None] * DIMS + np.arange(DIMS)).ravel()
+    return np.bincount(places, values.ravel(), size * DIMS).reshape(size, DIMS).astype(np.float32)
+
+
+def _train(model: WordModel, log_share: np.ndarray, line, one, two, squares: WordModel, rng, rate: float) -> None:
     """Noise-contrastive steps over the given examples; changes the parameters and their squared slopes in place."""
-    before, earlier, target = model.tables()
-    column = np.arange(DIMS)
-    noise_share = np.exp(log_share)
-    shift = np.log(NOISE) + log_share
+    before, earlier, shared, own, bias = tables = model.tables()
+    seen = squares.tables()
+    upto = np.cumsum(np.exp(log_share, dtype=np.float64))
+    shift = (np.log(NOISE) + log_share).astype(np.float32)
+
+    def climb(k: int, rows, slope: np.ndarray) -> None:
+        total = seen[k][rows] + slope * slope
+        seen[k][rows] = total
+        tables[k][rows] += rate * slope / np.sqrt(total)
+
     for k in range(0, len(line), BATCH):
         w, a, b = line[k:k + BATCH], one[k:k + BATCH], two[k:k + BATCH]
-        noise = rng.choice(SYMBOLS, NOISE, p=noise_share)
-        guess = before[a, :DIMS] + earlier[b, :DIMS]
-        vectors = target[noise, :DIMS]
-        real = np.einsum("ij,ij->i", guess, target[w, :DIMS]) + target[w, DIMS] - shift[w]
-        fake = guess @ vectors.T + (target[noise, DIMS] - shift[noise])
+        noise = np.minimum(np.searchsorted(upto, rng.random(NOISE) * upto[-1]), len(upto) - 1)
+        guess = before[a] + earlier[b]
+        real_vectors, vectors = own[w] + shared[model.kinds[w]], own[noise] + shared[model.kinds[noise]]
+        real = np.einsum("ij,ij->i", guess, real_vectors) + bias[w] - shift[w]
+        fake = guess @ vectors.T + (bias[noise] - shift[noise])
         up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
         down = -1 / (1 + np.exp(-np.clip(fake, -30, 30)))
-        pull = up[:, None] * target[w, :DIMS] + down @ vectors
-        slope = np.zeros((3, SYMBOLS, DIMS + 1))
-        for table, ids, values in ((0, a, pull), (1, b, pull), (2, w, up[:, None] * guess), (2, noise, down.T @ guess)):
-            slope[table, :, :DIMS] += np.bincount((ids[:, None] * DIMS + column).ravel(), values.ravel(),
-                                                  SYMBOLS * DIMS).reshape(SYMBOLS, DIMS)
-        slope[2, :, DIMS] = np.bincount(w, up, SYMBOLS) + np.bincount(noise, down.sum(0), SYMBOLS)
-        slope = slope.ravel() / len(w)
-        squares += slope * slope
-        model.params += (rate * slope / (np.sqrt(squares) + 1e-8)).astype(np.float32)
-
-
-def fit_word_model(docs: DataFrame, counts: DataFrame, rounds: int = 2, share: float = 0.125, rate: float = 0.3,
+        pull = up[:, None] * real_vectors + down @ vectors
+        met, which = np.unique(np.concatenate([w, noise]), return_inverse=True)
+        slope = _sums(which, np.concatenate([up[:, None] * guess, down.T @ guess]), len(met))
+        climb(0, slice(None), _sums(a, pull, len(before)))
+        climb(1, slice(None), _sums(b, pull, len(before)))
+        climb(2, slice(None), _sums(model.kinds[met], slope, len(before)))
+        climb(3, met, slope)
+        climb(4, met, np.bincount(which, np.concatenate([up, down.sum(0)]), len(met)).astype(np.float32))
+
+
+def fit_word_model(docs: DataFrame, counts: DataFrame, rounds: int = 2, share: float = 0.125, rate: float = 0.1,
                    seed: int = 17) -> WordModel:
     """Fit on all texts. ``counts`` are their words, stored. Every text is read whole in each round,
     and ``share`` of its places, drawn at random, are training examples."""
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     texts = docs.count()
     tokens, types = (total["n"] or 0) + texts, total["v"] + (texts > 0)
-    frequent = counts.where(F.col("n") * FREQUENT >= tokens).toArrow()  # at most FREQUENT rows
+    learned = tokens**0.5 / LEARNED
+    floor = min(tokens / FREQUENT, learned)
+    frequent = counts.where(F.col("n") >= floor).toArrow()  # at most FREQUENT rows, or LEARNED * sqrt(tokens)
     word, group, n = (frequent.column(c).to_numpy().copy() for c in ("word", "class", "n"))
     order = np.argsort(word.view(np.uint64))
     word, group, n = word.view(np.uint64)[order], group[order], n[order]
-    symbols = SHORTLIST + group
-    top = np.lexsort((word, -n))[: SHORTLIST - 1]
+    singles = max(SINGLES, round(8 * tokens**0.25))
+    order = np.lexsort((word, -n))
+    top, others = order[: singles - 1], order[singles - 1:]
+    others = others[n[others] >= learned]
+    own = np.concatenate([top, others])
+    candidates = singles + group
+    candidates[top] = 1 + np.arange(len(top))
+    candidates[others] = singles + CLASSES + np.arange(len(others))
+    kinds = np.concatenate([np.arange(singles + CLASSES), singles + group[others]])
     mass = np.full(CLASSES, PRIOR)
     for r in counts.groupBy("class").agg(F.sum(F.col("n") + PRIOR).alias("mass")).collect():
         mass[r["class"]] += r["mass"]
-    np.subtract.at(mass, group[top], n[top] + PRIOR)
+    np.subtract.at(mass, group[own], n[own] + PRIOR)
     mass = np.maximum(mass, PRIOR)
-    symbols[top] = 1 + np.arange(len(top))
-    share_of = np.concatenate([[texts + PRIOR], n[top], np.full(SHORTLIST - 1 - len(top), 1e-9), mass])
+    share_of = np.concatenate([[texts + PRIOR], n[top], np.full(singles - 1 - len(top), 1e-9), mass, n[others]])
     log_share = np.log(share_of / share_of.sum())
     rng = np.random.default_rng(seed)
-    params = rng.normal(0, 0.05, (3, SYMBOLS, DIMS + 1))
-    params[:2, :, DIMS], params[2, :, DIMS] = 0, log_share
-    model = WordModel(word, n, symbols, tokens, types, texts, mass, params.ravel().astype(np.float32))
+    vectors = rng.normal(0, 0.05, 3 * (singles + CLASSES) * DIMS)
+    params = np.concatenate([vectors, np.zeros(len(kinds) * DIMS), log_share]).astype(np.float32)
+    model = WordModel(word, n, candidates, kinds, singles, floor, tokens, types, texts, mass, params)
     for turn in range(rounds if texts else 0):
         model = replace(model, params=_averaged(docs, model, log_share, share, rate / (turn + 1), seed + turn))
     return model
 
 
 def _averaged(docs: DataFrame, model: WordModel, log_share: np.ndarray, share: float, rate: float, seed: int) -> np.ndarray:
-    """Parameters after one round in every task, averaged in two steps so that few copies meet anywhere."""
+    """Parameters after one round in every task, averaged in two steps so that few copies meet anywhere.
+
+    The number of tasks grows with the square root of the partitions: more copies of the model would have
+    to be moved otherwise, each trained by fewer steps.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         own = WordModel(**shared.value | {"params": shared.value["params"].copy()})
-        squares, seen = np.full(len(own.params), 1e-4), 0
+        squares, seen = replace(own, params=np.full(len(own.params), DAMPING, np.float32)), 0
         for batch in batches:
             for _, texts in _chunks(batch.column(0)):
                 *_, line, one, two = _sequence(own, texts)
@@ -203,26 +241,39 @@ def _averaged(docs: DataFrame, model: WordModel, log_share: np.ndarray, share: f
         return pa.RecordBatch.from_arrays([pa.array([params.tobytes()], pa.binary()), pa.array([seen], pa.int64())], ["params", "seen"])
 
     schema = "params binary, seen long"
-    tasks = docs.select("text").rdd.getNumPartitions()
-    parts = (docs.select("text").mapInArrow(train, schema).repartition(max(1, round(tasks**0.5)))
-             .mapInArrow(average, schema).collect())  # one row for each of the few partitions
-    if not parts:
-        return model.params
-    weights = np.array([r["seen"] for r in parts], float)
-    return np.average([np.frombuffer(r["params"], np.float32) for r in parts], axis=0, weights=weights).astype(np.float32)
-
-
-def log_probabilities(model: WordModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scores of each symbol after the one before and the one before that, and the log sum for each such pair."""
-    before, earlier, target = (t.astype(np.float32) for t in model.tables())
-    near = before[:, :DIMS] @ target[:, :DIMS].T + target[:, DIMS]
-    far = earlier[:, :DIMS] @ target[:, :DIMS].T
-    norm = np.empty((SYMBOLS, SYMBOLS), np.float32)
-    for a in range(SYMBOLS):
-        scores = near[a] + far
-        top = scores.max(1)
-        norm[a] = top + np.log(np.exp(scores - top[:, None]).sum(1))
-    return near, far, norm
+    texts = docs.select("text")
+    tasks = 2 * math.ceil(texts.rdd.getNumPartitions() ** 0.5)
+    found = (texts.coalesce(tasks).mapInArrow(train, schema).repartition(max(1, round(tasks**0.5)))
+             .mapInArrow(average, schema).repartition(1).mapInArrow(average, schema).first())
+    return np.frombuffer(found["params"], np.float32) if found else model.params
+
+
+def log_sums(model: WordModel) -> np.ndarray:
+    """Log of the sum over all candidates for each pair of the symbol before and the one before that."""
+    before, earlier, shared, own, bias = model.tables()
+    parts = [slice(k, k + BATCH) for k in range(0, len(bias), BATCH)]
+
+    def scores(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        vectors = (own[part] + shared[model.kinds[part]]).T
+        return before @ vectors + bias[part], earlier @ vectors
+
+    near, far = (np.max(tops, axis=0)[:, None] for tops in zip(*([s.max(1) for s in scores(p)] for p in parts), strict=True))
+    total = np.zeros((len(before), len(before)), np.float32)
+    for part in parts:
+        one, two = scores(part)
+        total += np.exp(one - near) @ np.exp(two - far).T
+    return np.log(total) + near + far.T
+
+
+def log_probabilities(model: WordModel, sums: np.ndarray, line, one, two) -> np.ndarray:
+    """Log probability of each candidate of ``line`` after the symbol before and the one before that."""
+    before, earlier, shared, own, bias = model.tables()
+    out = np.empty(len(line), np.float32)
+    for k in range(0, len(line), BATCH):
+        w, a, b = line[k:k + BATCH], one[k:k + BATCH], two[k:k + BATCH]
+        scores = np.einsum("ij,ij->i", before[a] + earlier[b], own[w] + shared[model.kinds[w]])
+        out[k:k + BATCH] = scores + bias[w] - sums[a, b]
+    return out
 
 
 def score_documents(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFrame:
@@ -233,12 +284,12 @@ def score_documents(docs: DataFrame, model: WordModel, counts: DataFrame) -> Dat
     input row. Words that are not frequent find their counts in a join.
     """
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((vars(model), *log_probabilities(model)))
+    shared = context.broadcast((vars(model), log_sums(model)))
     schema = ("row long, word long, times long, "
               "doc struct<doc_id:long,n_tokens:long,n_known:long,base:double,model:double>")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, near, far, norm = shared.value
+        fields, sums = shared.value
         own = WordModel(**fields)
         log_counts = np.log10(own.counts + PRIOR)
         log_mass = np.log10(own.class_mass)
@@ -247,13 +298,13 @@ def score_documents(docs: DataFrame, model: WordModel, counts: DataFrame) -> Dat
             for start, texts in _chunks(batch.column(1)):
                 n = len(texts)
                 row, word, at, frequent, line, one, two = _sequence(own, texts)
-                logs = (near[one, line] + far[two, line] - norm[one, two]) / np.log(10)
+                logs = log_probabilities(own, sums, line, one, two) / np.log(10)
                 end = np.cumsum(np.bincount(row, minlength=n) + 1)
                 network = np.add.reduceat(logs, np.concatenate([[0], end[:-1]]), dtype=np.float64)
                 known = log_counts[at] * frequent if len(log_counts) else np.zeros(len(word))
-                symbol = line[np.arange(len(word)) + row]
-                grouped = symbol >= SHORTLIST
-                in_class = np.where(grouped, known - log_mass[np.where(grouped, symbol - SHORTLIST, 0)], 0)
+                group = line[np.arange(len(word)) + row] - own.singles
+                grouped = (group >= 0) & (group < CLASSES)
+                in_class = np.where(grouped, known - log_mass[np.where(grouped, group, 0)], 0)
                 ids = number + np.arange(n)
                 number += n
                 doc = pa.StructArray.from_arrays(
@@ -276,7 +327,7 @@ def score_documents(docs: DataFrame, model: WordModel, counts: DataFrame) -> Dat
                          pa.nulls(len(new), doc.type)], ["row", "word", "times", "doc"])
 
     rows = docs.select("doc_id", "text").mapInArrow(score, schema)
-    rare = counts.where(F.col("n") * FREQUENT < model.tokens).select(F.col("word").alias("_word"), "n")
+    rare = counts.where(F.col("n") < model.floor).select(F.col("word").alias("_word"), "n")
     logs = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + PRIOR)
     unit = float(np.log10(model.tokens + PRIOR * (model.types + 1)))
     return (rows.join(rare, F.col("word") == F.col("_word"), "left")

@@ -86,9 +86,10 @@ def test_fitting_toxicity_reads_labels(spark, docs):
 def test_likelihoods_add_up_and_beat_frequencies(spark, docs):
     training = docs.where(bucket_of("doc_id", 10) != 0)
     model, counts = language_model.fit_and_count(training)
-    near, far, norm = language_model.log_probabilities(model)
+    sums, line = language_model.log_sums(model), np.arange(len(model.kinds))
     for one, two in ((0, 0), (3, 7), (400, 12)):
-        assert np.exp(near[one] + far[two] - norm[one, two]).sum() == pytest.approx(1, abs=1e-4)
+        logs = language_model.log_probabilities(model, sums, line, np.full(len(line), one), np.full(len(line), two))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
     tokens = Counter()
     for r in training.collect():
         tokens.update([*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None])
@@ -105,6 +106,19 @@ def test_likelihoods_add_up_and_beat_frequencies(spark, docs):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_less_common_words_are_predicted_from_their_context(spark):
+    rng = random.Random(4)
+    common = [f"c{k}" for k in range(400)]
+    rare = [f"{('sun', 'moon')[k % 2]} r{k}ing" for k in range(40)]  # all of one ending
+    rows = [(k, " ".join(rng.choices(common, k=60) + rng.choices(rare, k=3))) for k in range(1500)]
+    training = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    counts = language_model.count_words(training).cache()
+    model = language_model.fit_word_model(training, counts, rounds=8, share=1.0)
+    texts = spark.createDataFrame(enumerate(["sun r0ing", "moon r0ing", "sun r1ing", "moon r1ing"]), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_documents(texts, model, counts).collect()}
+    assert score[0] - score[1] - score[2] + score[3] > 0.5
+
+
 def brute_groups(texts, width, percent):
     def items(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
