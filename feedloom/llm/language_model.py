@@ -132,6 +132,13 @@ def _sequence(model: WordModel, texts: list):
     return row, word, at, frequent, line, one, two
 
 
+def _places(line: np.ndarray) -> np.ndarray:
+    """Place of each candidate in its own text, from 0."""
+    place = np.arange(len(line))
+    first = np.concatenate([[True], line[:-1] == END])[: len(line)]
+    return place - np.maximum.accumulate(np.where(first, place, 0))
+
+
 def _sums(ids: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows of ``values`` for each id."""
     places = (ids[:, None] * DIMS + np.arange(DIMS)).ravel()
@@ -169,10 +176,10 @@ def _train(model: WordModel, log_share: np.ndarray, line, one, two, squares: Wor
         climb(4, met, np.bincount(which, np.concatenate([up, down.sum(0)]), len(met)).astype(np.float32))
 
 
-def fit_word_model(docs: DataFrame, counts: DataFrame, rounds: int = 2, share: float = 0.125, rate: float = 0.1,
+def fit_word_model(docs: DataFrame, counts: DataFrame, rounds: int = 2, passes: int = 1, rate: float = 0.1,
                    seed: int = 17) -> WordModel:
-    """Fit on all texts. ``counts`` are their words, stored. Every text is read whole in each round,
-    and ``share`` of its places, drawn at random, are training examples."""
+    """Fit on all texts. ``counts`` are their words, stored. In each pass every place of every text is a
+    training example once; the places of a pass are dealt over ``rounds`` rounds, and the models averaged after each."""
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     texts = docs.count()
     tokens, types = (total["n"] or 0) + texts, total["v"] + (texts > 0)
@@ -202,12 +209,13 @@ def fit_word_model(docs: DataFrame, counts: DataFrame, rounds: int = 2, share: f
     vectors = rng.normal(0, 0.05, 3 * (singles + CLASSES) * DIMS)
     params = np.concatenate([vectors, np.zeros(len(kinds) * DIMS), log_share]).astype(np.float32)
     model = WordModel(word, n, candidates, kinds, singles, floor, tokens, types, texts, mass, params)
-    for turn in range(rounds if texts else 0):
-        model = replace(model, params=_averaged(docs, model, log_share, share, rate / (turn + 1), seed + turn))
+    for turn in range(rounds * passes if texts else 0):
+        model = replace(model, params=_averaged(docs, model, log_share, turn, rounds, rate / (turn + 1), seed + turn))
     return model
 
 
-def _averaged(docs: DataFrame, model: WordModel, log_share: np.ndarray, share: float, rate: float, seed: int) -> np.ndarray:
+def _averaged(docs: DataFrame, model: WordModel, log_share: np.ndarray, turn: int, rounds: int, rate: float,
+              seed: int) -> np.ndarray:
     """Parameters after one round in every task, averaged in two steps so that few copies meet anywhere.
 
     The number of tasks grows with the square root of the partitions: more copies of the model would have
@@ -222,7 +230,7 @@ def _averaged(docs: DataFrame, model: WordModel, log_share: np.ndarray, share: f
         for batch in batches:
             for _, texts in _chunks(batch.column(0)):
                 *_, line, one, two = _sequence(own, texts)
-                drawn = rng.permutation(np.flatnonzero(rng.random(len(line)) < share))
+                drawn = rng.permutation(np.flatnonzero(_places(line) % rounds == turn % rounds))
                 _train(own, log_share, line[drawn], one[drawn], two[drawn], squares, rng, rate)
                 seen += len(drawn)
         if seen:

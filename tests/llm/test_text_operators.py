@@ -113,12 +113,31 @@ def test_less_common_words_are_predicted_from_their_context(spark):
     rows = [(k, " ".join(rng.choices(common, k=60) + rng.choices(rare, k=3))) for k in range(1500)]
     training = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     counts = language_model.count_words(training).cache()
-    model = language_model.fit_word_model(training, counts, rounds=8, share=1.0)
+    model = language_model.fit_word_model(training, counts, rounds=1, passes=8)
     texts = spark.createDataFrame(enumerate(["sun r0ing", "moon r0ing", "sun r1ing", "moon r1ing"]), "doc_id long, text string")
     score = {r.doc_id: r.score for r in language_model.score_documents(texts, model, counts).collect()}
     assert score[0] - score[1] - score[2] + score[3] > 0.5
 
 
+def test_every_place_trains_the_word_model(spark, docs, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    train = language_model._train
+
+    def counted(model, log_share, line, *rest):
+        seen.add(len(line))
+        train(model, log_share, line, *rest)
+
+    averaged = language_model._averaged
+
+    def local(docs, *rest):
+        monkeypatch.setattr(language_model, "_train", counted)
+        return averaged(docs, *rest)
+
+    monkeypatch.setattr(language_model, "_averaged", local)
+    model, _ = language_model.fit_and_count(docs)
+    assert seen.value == model.tokens
+
+
 def brute_groups(texts, width, percent):
     def items(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
