@@ -109,12 +109,14 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
     schema = "range long, parts binary, sets binary, shared boolean"
 
     def packed(parts: np.ndarray, sets: np.ndarray, shared: bool) -> Iterator[tuple]:
+        if not len(parts):
+            return
         order = np.argsort(parts)
         parts, sets = parts[order], sets[order]
         of = (parts >> np.uint64(24)) % np.uint64(ranges)
         order = np.argsort(of, kind="stable")
         parts, sets, of = parts[order], sets[order], of[order]
-        cuts = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]])) if len(of) else []
+        cuts = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
         for a, b in zip(cuts, [*cuts[1:], len(of)], strict=True):
             yield int(of[a]), parts[a:b].tobytes(), sets[a:b].tobytes(), shared
 

@@ -176,6 +176,15 @@ def test_near_copies_match_all_pairs(spark):
     assert near_texts.near_texts(docs.limit(0)).count() == 0
 
 
+def test_near_copies_where_a_task_meets_none(spark):
+    rng = random.Random(5)
+    random_texts = {k: " ".join(f"w{rng.randrange(10_000)}" for _ in range(50)) for k in range(40)}
+    for texts in (random_texts, {1: "one two", 2: "three"}, dict.fromkeys(range(40), random_texts[0])):
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(2)
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_texts.near_texts(docs).collect()}
+        assert got == brute_groups(texts, 5, 80)
+
+
 def test_packing_keeps_every_id_once(spark, docs):
     rows = packing.pack_documents(docs.where("doc_id IS NOT NULL AND doc_id > 0"), capacity=64, piece=16, group_tokens=2000).collect()
     encoding = packing.byte_bpe()
