@@ -5,12 +5,15 @@ Every function takes a session and the folder, reads whole tables and returns on
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import language, language_model, mixing, near_texts, near_vectors, packing, toxicity, vector_search, warc
+from feedloom.llm import (exact_copies, infilling, language, language_model, mixing, near_texts, near_vectors, packing, source_divergence,
+                          toxicity, vector_search, warc)
 from feedloom.llm.common import bucket_of
-from feedloom.storage import load
+from feedloom.storage import load, shared_root
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +76,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return vector_search.nearest_vectors(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each text, by a new digest index of the whole table."""
+    folder = f"{shared_root(spark)}/feedloom/text_digests/{uuid.uuid4().hex}"
+    found = exact_copies.copies_by_age(load(spark, tables_dir, "documents"), folder)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fill-in-the-middle example of every document, with digests of it and of the text rebuilt from it."""
+    examples = infilling.restore_texts(infilling.fill_in_middle(load(spark, tables_dir, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("text", 256).alias("restored_sha256"))
+
+
+def document_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language diverge, and by which terms."""
+    return source_divergence.source_divergence(load(spark, tables_dir, "documents"))
