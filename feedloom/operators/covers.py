@@ -61,7 +61,8 @@ def latest_downloads(downloads: DataFrame) -> DataFrame:
     """
     order = F.struct("fetched_at", "download_id")
     return (downloads.groupBy("record_key")
-            .agg(*[F.max_by(c, order).alias(c) for c in ("download_id", "url", "http_status", "content", "error")]))
+            .agg(F.max("fetched_at").alias("fetched_at"),
+                 *[F.max_by(c, order).alias(c) for c in ("download_id", "url", "http_status", "content", "error")]))
 
 
 def resolve_covers(found: DataFrame, downloads: DataFrame, assets: DataFrame) -> DataFrame:
@@ -108,17 +109,15 @@ def downloaded_covers(refreshed: DataFrame) -> DataFrame:
                     "cover_source"))
 
 
-def upsert_assets(assets: DataFrame, covers: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The asset store after storing this run's downloads.
+def changed_assets(covers: DataFrame, downloads: DataFrame) -> DataFrame:
+    """(file_name, content) of the files that this run's downloads add or replace.
 
     ``covers`` holds (record_key, file_name, cover_source). Each 'downloaded' record's
-    file takes the content of its latest status-200 download; other assets stay. One row
-    per file name; ``replaced`` marks the files written by this run.
+    file takes the content of its latest status-200 download.
 
     The winning download of each file is chosen from names and ids alone; image bytes
     are joined in once at the end by download id, so they cross at most one shuffle (none
-    when the winners are few enough to broadcast), and stored images that stay are only
-    filtered by name.
+    when the winners are few enough to broadcast).
     """
     ok = downloads.where(F.col("http_status") == 200)
     latest_ok = (ok.groupBy("record_key")
@@ -126,8 +125,14 @@ def upsert_assets(assets: DataFrame, covers: DataFrame, downloads: DataFrame) ->
     winners = (covers.where(F.col("cover_source") == "downloaded").select("record_key", "file_name")
                .join(latest_ok, "record_key")
                .groupBy("file_name").agg(F.max_by("download_id", "record_key").alias("download_id")))
-    new = (winners.join(ok.select("download_id", "content"), "download_id")
-           .select("file_name", "content", F.lit(True).alias("replaced")))
-    old = (assets.select("file_name", "content").join(winners.select("file_name"), "file_name", "left_anti")
-           .withColumn("replaced", F.lit(False)))
-    return new.unionByName(old)
+    return winners.join(ok.select("download_id", "content"), "download_id").select("file_name", "content")
+
+
+def upsert_assets(assets: DataFrame, changed: DataFrame) -> DataFrame:
+    """The asset store with the changed files in place of those of the same names; others stay.
+
+    One row per file name; ``replaced`` marks the changed files. Stored images that stay are
+    only filtered by name.
+    """
+    old = assets.select("file_name", "content").join(changed.select("file_name"), "file_name", "left_anti")
+    return changed.withColumn("replaced", F.lit(True)).unionByName(old.withColumn("replaced", F.lit(False)))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import storage
 from feedloom.functions.text import slugify
-from feedloom.operators import audit, sync
+from feedloom.operators import audit, history, shows, sync
 from feedloom.schemas import CATALOG_COLUMNS, CATALOG_FILE_FIELDS
 from feedloom.sources import catalog as catalog_source
 from feedloom.sources import curated as curated_source
-from feedloom.sources.files import scan_files as scan
+from feedloom.sources.files import read_file_folder, scan_files as scan
 
 
 class RejectedInput(RuntimeError):
@@ -49,14 +51,17 @@ def catalog(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataF
     return catalog_source.read_catalog(files)
 
 
-def read_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the YAML record files into one zero-filled curated record per record key."""
-    return curated(spark, tables_dir)
+def read_curated(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Decode the YAML record files into one zero-filled curated record per record key.
+
+    Bad files are left out (see ``quarantine_report``); with ``strict`` the first one fails the run.
+    """
+    return curated(spark, tables_dir, strict)
 
 
-def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the stored JSON catalog files into typed catalog rows."""
-    return catalog(spark, tables_dir)
+def read_catalog(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Decode the stored JSON catalog files into typed catalog rows; ``strict`` as for ``read_curated``."""
+    return catalog(spark, tables_dir, strict)
 
 
 def normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,6 +87,47 @@ def scan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def unify_shows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with the show it belongs to, so that a show kept under several records can be listed once."""
+    return shows.unify_shows(catalog(spark, tables_dir))
+
+
+def curated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each curated record with the time it was in force.
+
+    Writes the history as a new version, with the deliveries that are no readable record and the reason.
+    """
+    decoded = storage.materialize(history.decode_deliveries(storage.load(spark, tables_dir, "curated_deliveries")))
+    version = storage.new_version(spark, storage.snapshot_path(spark, "curated_history", tables_dir))
+    written = storage.write_parquet(history.record_history(decoded), f"{version}/history")
+    decoded.where(F.col("error").isNotNull()).select("delivery_id", "file_name", F.col("error").alias("reason")).write.parquet(f"{version}/rejected")
+    storage.commit_version(spark, version)
+    return written
+
+
+# Folders of record files by name, with the file table each one fills.
+RECORD_FOLDERS = {"curated": ("curated_files", curated_source.CURATED_EXTENSIONS), "catalog": ("catalog_files", catalog_source.CATALOG_EXTENSIONS)}
+
+
+def load_record_folders(spark: SparkSession, folders: dict[str, str], root: str) -> DataFrame:
+    """Read folders of record files into the file tables that ``sync_catalog`` and publishing start from.
+
+    ``folders`` gives the place of the folders 'curated' and 'catalog'. The tables are written as a
+    new version under ``root``, whose folder can be passed to the jobs as their folder of tables; they
+    carry the files' modification times. Returns (folder, file_name, record_key, content), contents as
+    they are in the files.
+    """
+    version = storage.new_version(spark, root)
+    out = []
+    for name, place in folders.items():
+        table, extensions = RECORD_FOLDERS[name]
+        files = read_file_folder(spark, place).withColumn("content", F.col("content").cast("string"))
+        written = storage.write_parquet(scan(files, extensions).select("file_name", "content", "modified"), storage.table_path(version, table))
+        out.append(scan(written, extensions).select(F.lit(name).alias("folder"), "file_name", "record_key", "content"))
+    storage.commit_version(spark, version)
+    return functools.reduce(DataFrame.unionByName, out)
+
+
 def slugify_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL slug of every curated record's name."""
     return curated(spark, tables_dir).select("record_key", "name", slugify(F.col("name")).alias("slug"))
@@ -100,8 +146,7 @@ def sync_catalog(spark: SparkSession, tables_dir: str, strict: bool = False) ->
         _check_strict(cur.where(F.col("error").isNotNull()).withColumnRenamed("error", "reason"), "curated file")
         _check_strict(sto.where(F.col("error").isNotNull()).withColumnRenamed("error", "reason"), "catalog file")
     merged = sync.sync_records(cur, sto)
-    path = storage.snapshot_path(spark, "sync_catalog", tables_dir)
-    return storage.write_parquet(merged, path)
+    return storage.write_version(merged, storage.snapshot_path(spark, "sync_catalog", tables_dir))
 
 
 def to_catalog_json(catalog_rows: DataFrame) -> DataFrame:
@@ -134,8 +179,10 @@ def write_catalog_snapshot(catalog_rows: DataFrame, path: str, fmt: str = "parqu
 
 def write_catalog(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the decoded catalog as a new snapshot and read it back unchanged."""
-    path = storage.snapshot_path(spark, "write_catalog", tables_dir, fmt)
-    return write_catalog_snapshot(catalog(spark, tables_dir), path, fmt)
+    version = storage.new_version(spark, storage.snapshot_path(spark, "write_catalog", tables_dir, fmt))
+    written = write_catalog_snapshot(catalog(spark, tables_dir), f"{version}/data", fmt)
+    storage.commit_version(spark, version)
+    return written
 
 
 def catalog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

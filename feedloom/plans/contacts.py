@@ -44,22 +44,24 @@ def contact_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.contact_candidates(catalog(spark, tables_dir), documents(spark, tables_dir))
 
 
-def contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.extract_contacts(catalog(spark, tables_dir), documents(spark, tables_dir))
+def contacts(spark: SparkSession, tables_dir: str, fetched_dir: str | list[str] | None = None) -> DataFrame:
+    return ops.extract_contacts(catalog(spark, tables_dir), documents(spark, fetched_dir or tables_dir))
 
 
-def extract_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_contacts(spark: SparkSession, tables_dir: str, fetched_dir: str | list[str] | None = None) -> DataFrame:
     """Distinct addresses and named authors per record with a feed URL.
 
-    Writes one snapshot folder holding the contact rows (Parquet), the per-record JSON
-    report (one line per record) and the coverage totals, and returns the contact rows
-    read back from the snapshot. The report and totals are computed from the written
-    rows, so documents are parsed once per run.
+    Writes a new version holding the contact rows (Parquet), the per-record JSON report
+    (one line per record) and the coverage totals, and returns the contact rows read back
+    from it. The report and totals are computed from the written rows, so documents are
+    parsed once per run. ``fetched_dir`` names the folder of the feed documents if they lie
+    elsewhere than the catalog.
     """
-    path = storage.snapshot_path(spark, "extract_contacts", tables_dir)
-    written = storage.write_parquet(contacts(spark, tables_dir), path + "/contacts")
-    ops.contact_report_json(written).select("json").write.mode("overwrite").text(path + "/report")
-    ops.contact_summary(written).write.mode("overwrite").json(path + "/summary")
+    version = storage.new_version(spark, storage.snapshot_path(spark, "extract_contacts", tables_dir))
+    written = storage.write_parquet(contacts(spark, tables_dir, fetched_dir), version + "/contacts")
+    ops.contact_report_json(written).select("json").write.text(version + "/report")
+    ops.contact_summary(written).write.json(version + "/summary")
+    storage.commit_version(spark, version)
     return written.select("record_key", "rss_feed", "emails", "authors", "error")
 
 
@@ -103,9 +105,7 @@ def contact_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contact_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact JSON contact report per record, also written as JSON lines."""
     report = ops.contact_report_json(contacts(spark, tables_dir))
-    path = storage.snapshot_path(spark, "contact_report_json", tables_dir)
-    report.select("json").write.mode("overwrite").text(path)
-    return report
+    return storage.write_document(report, "json", ["record_key"], storage.snapshot_path(spark, "contact_report_json", tables_dir))
 
 
 def extract_emails(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,9 +42,7 @@ def render_tag_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked tag listing, also written as text lines in rank order."""
     report = tags.tag_report(curated(spark, tables_dir))
-    path = storage.snapshot_path(spark, "tag_report", tables_dir)
-    storage.write_lines(report, "line", ["rank"], path)
-    return report
+    return storage.write_document(report, "line", ["rank"], storage.snapshot_path(spark, "tag_report", tables_dir))
 
 
 def approx_distinct_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +109,7 @@ def publish_directory(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     """The Markdown directory as ordered lines, also written as ordered text parts."""
     lines = ops.publish_directory(catalog(spark, tables_dir), parse_instant(as_of))
     path = storage.snapshot_path(spark, "publish_directory", tables_dir, parse_instant(as_of))
-    storage.write_lines(lines, "text", ops.directory_order(), path)
-    return lines
+    return storage.write_document(lines, "text", ops.directory_order(), path)
 
 
 def project_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,5 +128,4 @@ def publish_opml(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, titl
     t = parse_instant(as_of)
     lines = ops.publish_opml(catalog(spark, tables_dir), t, title, owner_name, owner_email)
     path = storage.snapshot_path(spark, "publish_opml", tables_dir, t, title, owner_name, owner_email)
-    storage.write_lines(lines, "text", ["seq"], path)
-    return lines
+    return storage.write_document(lines, "text", ["seq"], path)

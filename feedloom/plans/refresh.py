@@ -10,6 +10,7 @@ from feedloom.functions.dates import ARCHIVE_MONTHS, archive_flag, freshness, pa
 from feedloom.operators import audit, cadence, covers, refresh
 from feedloom.plans.catalog import catalog
 from feedloom.schemas import CATALOG_COLUMNS
+from feedloom.sources import entries as entry_source
 from feedloom.sources import episodes as episode_source
 from feedloom.sources import feeds as feed_source
 
@@ -79,7 +80,7 @@ def status_counts(statuses: DataFrame) -> DataFrame:
 def current_latest(catalog_rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Each record's latest time: its feed's latest episode when indexed and known, else the stored time."""
     lat = latest.select("index_id", F.col("latest_published").alias("_latest"))
-    j = catalog_rows.join(lat, "index_id", "left")
+    j = refresh.join_by_index_id(catalog_rows, lat)
     t = F.when((F.col("index_id") > 0) & F.col("_latest").isNotNull(), F.col("_latest")) \
         .otherwise(F.col("latest_published"))
     return j.select("record_key", "index_id", t.alias("latest_published"))
@@ -174,26 +175,24 @@ def cover_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_covers(spark, tables_dir).groupBy("cover_source").agg(F.count(F.lit(1)).alias("n"))
 
 
-def upserted_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return covers.upsert_assets(storage.load(spark, tables_dir, "cover_assets"), _resolved(spark, tables_dir),
-                                storage.load(spark, tables_dir, "cover_downloads"))
-
-
 def upsert_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store this run's successful downloads in a new asset-store snapshot."""
-    path = storage.snapshot_path(spark, "upsert_assets", tables_dir)
-    return storage.write_parquet(upserted_assets(spark, tables_dir), path)
+    """The asset store with this run's successful downloads, which are written as a new version.
+
+    A version holds the changed files only; the others are read where they are.
+    """
+    changed = covers.changed_assets(_resolved(spark, tables_dir), storage.load(spark, tables_dir, "cover_downloads"))
+    written = storage.write_version(changed, storage.snapshot_path(spark, "upsert_assets", tables_dir))
+    return covers.upsert_assets(storage.load(spark, tables_dir, "cover_assets"), written)
 
 
-def refreshed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def refreshed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, fetched_dir: str | list[str] | None = None) -> DataFrame:
     """The refreshed catalog (all records) with outcome, cover_source and error, not yet written."""
-    t = parse_instant(as_of)
-    e = refresh.attach_latest(enriched(spark, tables_dir), latest_episode(spark, tables_dir), t)
-    cov = covers.resolve_covers(e.where(F.col("feed_outcome") == "found").select("record_key", "artwork", "image"),
-                                storage.load(spark, tables_dir, "cover_downloads"),
-                                storage.load(spark, tables_dir, "cover_assets"))
-    cov = cov.select("record_key", "cover_source", F.col("image").alias("_new_image"))
-    j = e.join(cov, "record_key", "left")
+    fetched_dir = fetched_dir or tables_dir
+    e = refresh.enrich_from_feeds(catalog(spark, tables_dir), feeds(spark, fetched_dir))
+    e = refresh.attach_latest(e, latest_episode(spark, fetched_dir), parse_instant(as_of))
+    # Covers are resolved for every row and used for found feeds, so the catalog isn't joined with itself.
+    j = covers.resolve_covers(e.withColumn("_stored_image", F.col("image")), storage.load(spark, fetched_dir, "cover_downloads"),
+                              storage.load(spark, tables_dir, "cover_assets"))
     fo = F.col("feed_outcome")
     cover_failed = F.col("cover_source") == "failed"
     outcome = (F.when(fo == "skipped", "skipped")
@@ -204,27 +203,66 @@ def refreshed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Data
     error = (F.when(fo == "missing", F.lit("no feed lookup"))
              .when(fo == "error", F.lit("feed lookup failed"))
              .when((fo == "found") & cover_failed, F.lit("cover image not available")))
-    image = F.when(fo == "found", F.col("_new_image")).otherwise(F.col("image"))
+    image = F.when(fo == "found", F.col("image")).otherwise(F.col("_stored_image"))
     cols = [image.alias(c) if c == "image" else F.col(c) for c in CATALOG_COLUMNS]
-    return j.select(*cols, outcome.alias("outcome"), F.col("cover_source"), error.alias("error"))
+    return j.select(*cols, outcome.alias("outcome"), F.when(fo == "found", F.col("cover_source")).alias("cover_source"),
+                    error.alias("error"))
+
 
+def refresh_catalog(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, strict: bool = False,
+                    fetched_dir: str | list[str] | None = None) -> DataFrame:
+    """Refresh every indexed record and return the new catalog.
 
-def refresh_catalog(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
-    """Refresh every indexed record, write the new catalog and asset-store snapshots, and return the catalog."""
-    out = refreshed(spark, tables_dir, as_of)
+    Writes one new version with the catalog and the cover files that changed. ``fetched_dir``
+    names the folder of the fetched tables (lookups, episodes, covers) if they lie elsewhere
+    than the catalog, such as one that ``land_responses`` wrote.
+    """
+    version = storage.new_version(spark, storage.snapshot_path(spark, "refresh_catalog", tables_dir, parse_instant(as_of)))
+    result = storage.write_parquet(refreshed(spark, tables_dir, as_of, fetched_dir), version + "/catalog")
     if strict:
-        bad = out.where(F.col("error").isNotNull()).limit(1).collect()
+        bad = result.where(F.col("error").isNotNull()).limit(1).collect()
         if bad:
             raise RuntimeError(f"refresh of {bad[0]['record_key']} failed: {bad[0]['error']}")
-    path = storage.snapshot_path(spark, "refresh_catalog", tables_dir, parse_instant(as_of))
-    result = storage.write_parquet(out, path + "/catalog")
-    # The asset store follows from the written catalog's cover outcomes.
-    assets = covers.upsert_assets(storage.load(spark, tables_dir, "cover_assets"), covers.downloaded_covers(result),
-                                  storage.load(spark, tables_dir, "cover_downloads"))
-    storage.write_parquet(assets, path + "/assets")
+    # The changed files follow from the written catalog's cover outcomes.
+    downloads = storage.load(spark, fetched_dir or tables_dir, "cover_downloads")
+    covers.changed_assets(covers.downloaded_covers(result), downloads).write.parquet(version + "/assets")
+    storage.commit_version(spark, version)
     return result
 
 
+def feed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the latest fetched document of every URL, in any of three formats.
+
+    Writes them as a new version, with the documents that have no format and the reason.
+    """
+    responses = storage.load(spark, tables_dir, "fetched_responses")
+    decoded = storage.materialize(entry_source.decode_documents(entry_source.latest_documents(responses)))
+    version = storage.new_version(spark, storage.snapshot_path(spark, "feed_entries", tables_dir))
+    written = storage.write_parquet(entry_source.entry_rows(decoded), f"{version}/entries")
+    decoded.where(F.col("format").isNull()).select("response_id", "url", "reason").write.parquet(f"{version}/rejected")
+    storage.commit_version(spark, version)
+    return written
+
+
+def refresh_unindexed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the records that the feed index doesn't know from their own feed documents.
+
+    Writes a new version of the whole catalog, in which only the refreshed records differ, and
+    returns what became of the records without an index id.
+    """
+    rows = storage.materialize(catalog(spark, tables_dir))
+    unknown = rows.where((F.col("index_id") <= 0) & (F.col("rss_feed") != ""))
+    # Only documents of these records are decoded.
+    urls = unknown.select(F.col("rss_feed").alias("url")).distinct()
+    documents = entry_source.latest_documents(storage.load(spark, tables_dir, "fetched_responses")).join(urls, "url", "left_semi")
+    out = refresh.refresh_from_documents(unknown, entry_source.decode_documents(documents), parse_instant(as_of))
+    version = storage.new_version(spark, storage.snapshot_path(spark, "refresh_unindexed", tables_dir, parse_instant(as_of)))
+    outcomes = storage.write_parquet(out, f"{version}/outcomes")
+    refresh.with_outcomes(rows, outcomes).select(*CATALOG_COLUMNS).write.parquet(f"{version}/catalog")
+    storage.commit_version(spark, version)
+    return outcomes
+
+
 def refresh_outcomes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Catalog records counted by what the refresh did to them."""
     return refreshed(spark, tables_dir, as_of).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.workers import ship_by_value
 
-from feedloom.schemas import CURATED
+from feedloom.operators.joins import small
+from feedloom.schemas import CURATED, CURATED_FIELDS as _FIELDS
 from feedloom.sources.files import scan_files
 
 CURATED_EXTENSIONS = (".yml", ".yaml")
@@ -27,9 +29,8 @@ _STRING_KEYS = {"name": "name", "website": "website", "rssFeed": "rss_feed", "sp
                 "description": "description"}
 _INT_KEYS = {"podcastIndexID": "index_id"}
 
-_DECODED_DDL = ("file_name string, record_key string, name string, website string, index_id bigint, "
-                "rss_feed string, spotify string, description string, tags array<string>, "
-                "weekly_downloads_avg struct<value:bigint,updated:string>, error string")
+_DECODED_DDL = ("name string, website string, index_id bigint, rss_feed string, spotify string, description string, "
+                "tags array<string>, weekly_downloads_avg struct<value:bigint,updated:string>, error string")
 
 _INT_TEXT = re.compile(r"[-+]?[0-9]+")
 _INT64 = (-(2 ** 63), 2 ** 63 - 1)
@@ -122,50 +123,52 @@ def decode_record(text: str) -> dict:
     return out
 
 
-def _decode_batches(batches):
-    import pyarrow as pa
+def decode_texts(files: DataFrame) -> DataFrame:
+    """Decode the ``content`` of record files; the other columns are carried along.
 
-    names = ["file_name", "record_key", "name", "website", "index_id", "rss_feed", "spotify",
-             "description", "tags", "weekly_downloads_avg", "error"]
-    types = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(),
-             pa.string(), pa.list_(pa.string()),
-             pa.struct([("value", pa.int64()), ("updated", pa.string())]), pa.string()]
-    for batch in batches:
-        cols = {n: [] for n in names}
-        files = batch.column("file_name").to_pylist()
-        keys = batch.column("record_key").to_pylist()
-        texts = batch.column("content").to_pylist()
-        dups = batch.column("claims").to_pylist()
-        for file_name, key, text, claims in zip(files, keys, texts, dups):
-            row = dict.fromkeys(names[2:-1])
-            error = None
-            if claims > 1:
-                error = f"record key {key!r} is claimed by {claims} files"
-            else:
-                try:
-                    row.update(decode_record(text))
-                except RecordError as exc:
-                    error = str(exc)
-            if error is not None:
-                row = dict.fromkeys(names[2:-1])
-            row.update(file_name=file_name, record_key=key, error=error)
-            for n in names:
-                cols[n].append(row[n])
-        yield pa.RecordBatch.from_arrays([pa.array(cols[n], type=t) for n, t in zip(names, types)],
-                                         names=names)
+    ``error`` says why a text is no record. A text whose ``rejected`` column is not null
+    isn't read; it fails with that reason.
+    """
+    kept = files.drop("content", "rejected")
+    width = len(kept.columns)
+    names = [*kept.columns, *_FIELDS, "error"]
+
+    def decode(batches):
+        import pyarrow as pa
+
+        text, number = pa.string(), pa.int64()
+        types = [text, text, number, text, text, text, pa.list_(text), pa.struct([("value", number), ("updated", text)])]
+        for batch in batches:
+            rows, errors = [], []
+            for content, error in zip(batch.column(width).to_pylist(), batch.column(width + 1).to_pylist()):
+                row = {}
+                if error is None:
+                    try:
+                        row = decode_record(content or "")
+                    except RecordError as exc:
+                        error = str(exc)
+                rows.append(row)
+                errors.append(error)
+            fields = [pa.array([r.get(name) for r in rows], typ) for name, typ in zip(_FIELDS, types)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], *fields, pa.array(errors, text)], names=names)
+
+    rejected = F.col("rejected") if "rejected" in files.columns else F.lit(None).cast("string")
+    schema = T.StructType([*kept.schema, *T._parse_datatype_string(_DECODED_DDL)])
+    return files.select(*kept.columns, F.col("content").cast("string"), rejected.alias("rejected")).mapInArrow(decode, schema)
 
 
 def decode_curated(curated_files: DataFrame) -> DataFrame:
     """Decode every counted record file; ``error`` is null for good files and says why otherwise.
 
     A record key claimed by two counted files (``x.yml`` and ``x.yaml``) fails both files.
+    Only names are grouped to find such keys; the texts are decoded where they lie.
     Values are not zero-filled yet (see :func:`normalize_records`).
     """
-    files = scan_files(curated_files.select("file_name", "content"), CURATED_EXTENSIONS)
-    claims = F.count(F.lit(1)).over(Window.partitionBy("record_key"))
-    files = files.select("file_name", "record_key", F.col("content").cast("string").alias("content"),
-                         claims.alias("claims"))
-    return files.mapInArrow(_decode_batches, _DECODED_DDL)
+    files = scan_files(curated_files.select("file_name", "content"), CURATED_EXTENSIONS).drop("extension")
+    claims = files.groupBy("record_key").agg(F.count(F.lit(1)).alias("_claims")).where("_claims > 1")
+    reason = F.when(F.col("_claims").isNotNull(), F.format_string("record key '%s' is claimed by %d files", "record_key", "_claims"))
+    files = files.join(small(claims), "record_key", "left").withColumn("rejected", reason)
+    return decode_texts(files.select("file_name", "record_key", "content", "rejected"))
 
 
 def _explain_batches(batches):

@@ -1,37 +1,23 @@
 """Decoding of fetched RSS feed documents into channel contact fields and ordered items.
 
-Documents are parsed by Spark's XML reader (``from_xml``) with a fixed schema that
-names the iTunes elements by their prefixed names. Only the latest fetch per URL is
-parsed.
+Only the latest fetch per URL is parsed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.operators.barrier import computed_once
-
-_S = T.StringType()
-_ITEM = T.StructType([T.StructField("author", _S), T.StructField("itunes:author", _S),
-                      T.StructField("description", _S)])
-_CHANNEL = T.StructType([
-    T.StructField("managingEditor", _S), T.StructField("webMaster", _S),
-    T.StructField("description", _S), T.StructField("itunes:author", _S),
-    T.StructField("itunes:owner", T.StructType([T.StructField("itunes:name", _S),
-                                                T.StructField("itunes:email", _S)])),
-    T.StructField("item", T.ArrayType(_ITEM)),
-])
-RSS_SCHEMA = T.StructType([T.StructField("channel", _CHANNEL), T.StructField("_corrupt", _S)])
-
-# What may stand around the root element: declarations, stylesheet lines and comments; before it also a DOCTYPE.
-_MISC = r"\s+|<\?(?s:.*?)\?>|<!--(?s:.*?)-->"
-_DOCTYPE = r"""<!DOCTYPE(?:[^\[>"']|"[^"]*"|'[^']*')*+(?:\[(?s:.*?)\]\s*)?>"""
-_RSS_START = rf"^(?:{_MISC}|{_DOCTYPE})*+<rss[\s>/]"
+from feedloom.functions.workers import ship_by_value
+from feedloom.sources import markup
 
 DOCUMENT_COLUMNS = ["rss_feed", "doc_id", "managing_editor", "web_master", "description",
                     "itunes_author", "owner_name", "owner_email", "items", "error"]
+_FIELDS = ("managing_editor string, web_master string, description string, itunes_author string, owner_name string, owner_email string, "
+           "items array<struct<author:string,itunes_author:string,description:string>>, error string")
 
 
 def latest_fetches(feed_documents: DataFrame) -> DataFrame:
@@ -60,38 +46,42 @@ def fetch_pairs(feed_documents: DataFrame) -> DataFrame:
     return pairs.where(F.col("previous").isNotNull())
 
 
+def _channel_fields(text: str) -> tuple:
+    """The channel's contact fields and items of one RSS document, in the order of ``_FIELDS``."""
+    channel = markup.rss_channel(markup.parse_xml(text))
+    owner = channel.find(markup.ITUNES + "owner")
+    items = [{"author": markup.text_of(i, "author"), "itunes_author": markup.text_of(i, markup.ITUNES + "author"),
+              "description": markup.text_of(i, "description")} for i in channel.findall("item")]
+    return (*[markup.text_of(channel, name) for name in ("managingEditor", "webMaster", "description", markup.ITUNES + "author")],
+            markup.text_of(owner, markup.ITUNES + "name"), markup.text_of(owner, markup.ITUNES + "email"), items)
+
+
 def parse_documents(fetches: DataFrame) -> DataFrame:
-    """Parse fetched documents; ``error`` is null for a well-formed RSS document with a channel."""
-    ok = F.col("http_status") == 200
-    content = F.regexp_replace("content", "^\ufeff", "")  # a byte order mark
-    x = F.when(ok, F.from_xml(content, RSS_SCHEMA,
-                              {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
-    ch = F.col("x.channel")
-    error = (F.when(~ok, F.format_string("http status %d", "http_status"))
-             .when(F.col("x._corrupt").isNotNull(), F.lit("not well-formed XML"))
-             .when(~content.rlike(_RSS_START), F.lit("root element is not rss"))
-             .when(ch.isNull(), F.lit("rss document without a channel"))
-             .when(~F.substring_index(content, "</rss", -1).rlike(rf"^\s*>(?:{_MISC})*+$"), F.lit("text after the root element")))
-
-    def text(c):
-        return F.when(F.col("error").isNull(), F.coalesce(c, F.lit("")))
-
-    items = F.transform(F.coalesce(ch.getField("item"), F.array()),
-                        lambda i: F.struct(F.coalesce(i.getField("author"), F.lit("")).alias("author"),
-                                           F.coalesce(i.getField("itunes:author"), F.lit("")).alias("itunes_author"),
-                                           F.coalesce(i.getField("description"), F.lit("")).alias("description")))
-    owner = ch.getField("itunes:owner")
-    parsed = computed_once(fetches.select("rss_feed", "doc_id", "http_status", "content", x.alias("x")))
-    return (parsed.withColumn("error", error)
-            .select("rss_feed", "doc_id",
-                    text(ch.getField("managingEditor")).alias("managing_editor"),
-                    text(ch.getField("webMaster")).alias("web_master"),
-                    text(ch.getField("description")).alias("description"),
-                    text(ch.getField("itunes:author")).alias("itunes_author"),
-                    text(owner.getField("itunes:name")).alias("owner_name"),
-                    text(owner.getField("itunes:email")).alias("owner_email"),
-                    F.when(F.col("error").isNull(), items).alias("items"),
-                    "error"))
+    """Parse fetched documents; ``error`` is null for a well-formed RSS document with a channel.
+
+    Element names match exactly, those of iTunes by their namespace.
+    """
+
+    def parse(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        text = pa.string()
+        types = [text] * 6 + [pa.list_(pa.struct([(n, text) for n in ("author", "itunes_author", "description")])), text]
+        for batch in batches:
+            rows = []
+            for status, content in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                try:
+                    if status != 200:
+                        raise markup.NotAFeed(f"http status {status}")
+                    rows.append((*_channel_fields(content or ""), None))
+                except markup.NotAFeed as exc:
+                    rows.append((*[None] * 7, str(exc)))
+            columns = zip(*rows, strict=True) if rows else [()] * 8
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
+                                             DOCUMENT_COLUMNS)
+
+    fetches = fetches.select("rss_feed", "doc_id", "http_status", "content")
+    return fetches.mapInArrow(parse, T.StructType([*fetches.schema[:2], *T._parse_datatype_string(_FIELDS)]))
 
 
 def decode_feed_documents(feed_documents: DataFrame) -> DataFrame:
@@ -105,3 +95,6 @@ def head_items(documents: DataFrame, n: int = 3) -> DataFrame:
             .where(F.col("item_pos").isNotNull())
             .select("rss_feed", F.col("item_pos").cast("int").alias("item_pos"), "it.author",
                     "it.itunes_author", "it.description"))
+
+
+ship_by_value(__name__)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.operators.joins import one_per_key
 from feedloom.sources.catalog import is_object, with_json
 
 EPISODE_COLUMNS = ["episode_id", "index_id", "fetched_at", "title", "link", "description",
@@ -21,16 +22,24 @@ _ITEM_NUMBERS = {"episode_id": "id", "date_published": "datePublished", "duratio
                  "episode": "episode", "season": "season"}
 
 
-def decode_episodes(responses: DataFrame) -> DataFrame:
+def decode_episodes(responses: DataFrame, *keep: str) -> DataFrame:
     """One typed row per episode of the index's episode lists, in the order the index returned them.
 
     ``responses`` are raw answers; those of kind 'episodes' are read, copies of a
-    response_id once. ``outcome`` is 'items', 'empty' for a list without episodes or
+    response_id once. See ``decode_lists`` for the result.
+    """
+    return decode_lists(one_per_key(responses.where(F.col("kind") == "episodes"), "response_id"), *keep)
+
+
+def decode_lists(lists: DataFrame, *keep: str) -> DataFrame:
+    """Typed episodes of episode lists, one row for each response_id.
+
+    ``outcome`` is 'items', 'empty' for a list without episodes or
     'error' for an answer that holds no readable list. The last two give one row without
-    an episode, so a failed request never looks like a feed without episodes.
+    an episode, so a failed request never looks like a feed without episodes. Columns named
+    in ``keep`` are carried along.
     """
-    lists = (responses.where(F.col("kind") == "episodes")
-             .select("response_id", "index_id", "http_status", "body").dropDuplicates(["response_id"]))
+    lists = lists.select("response_id", "index_id", "http_status", "body", *keep)
     text = F.col("body").cast("string")
     parsed = with_json(lists, F.when((F.col("http_status") == 200) & F.is_valid_utf8(text), text))
     member = F.try_variant_get("v", "$.items", "variant")
@@ -39,8 +48,8 @@ def decode_episodes(responses: DataFrame) -> DataFrame:
                .when(member.isNull() | F.is_variant_null(member) | (F.size(items) == 0), F.lit("empty"))
                .when(F.forall(items, lambda i: F.coalesce(is_object(i), F.lit(False))), F.lit("items"))
                .otherwise(F.lit("error")))
-    rows = (parsed.select("response_id", "index_id", outcome.alias("outcome"), items.alias("items"))
-            .select("response_id", "index_id", "outcome",
+    rows = (parsed.select("response_id", "index_id", *keep, outcome.alias("outcome"), items.alias("items"))
+            .select("response_id", "index_id", *keep, "outcome",
                     F.posexplode_outer(F.when(F.col("outcome") == "items", F.col("items"))).alias("pos", "item")))
 
     def field(column: str):
@@ -50,7 +59,7 @@ def decode_episodes(responses: DataFrame) -> DataFrame:
             value = F.coalesce(F.try_variant_get("item", f"$.{_ITEM_NUMBERS[column]}", "bigint"), F.lit(0).cast("bigint"))
         return F.when(F.col("pos").isNotNull(), value).alias(column)
 
-    return rows.select("response_id", "index_id", "outcome", "pos",
+    return rows.select("response_id", "index_id", *keep, "outcome", "pos",
                        *[field(c) for c in EPISODE_COLUMNS if c not in ("index_id", "fetched_at")])
 
 
@@ -60,7 +69,7 @@ def dedupe_episodes(episode_items: DataFrame) -> DataFrame:
     Rows equal in (episode_id, fetched_at) are copies, so every column can take its own
     ``max_by`` and still come from one delivery. Separate aggregates let Spark drop the
     ones a query does not use, so a job that needs only publish times never reads the
-    descriptions. A hash aggregate with map-side partial aggregation, not a sort.
+    descriptions.
     """
     aggs = [F.max("fetched_at").alias("fetched_at") if c == "fetched_at"
             else F.max_by(c, "fetched_at").alias(c)

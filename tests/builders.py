@@ -19,6 +19,9 @@ SCHEMAS = {
     "cover_downloads": ("download_id bigint, record_key string, url string, fetched_at timestamp, http_status int, "
                         "content binary, error string"),
     "cover_assets": "file_name string, content binary, modified timestamp",
+    "fetched_responses": ("response_id bigint, kind string, index_id bigint, record_key string, url string, fetched_at timestamp, "
+                          "http_status int, body binary, error string"),
+    "curated_deliveries": "delivery_id bigint, arrived_at timestamp, file_name string, content string, modified timestamp",
 }
 
 
@@ -66,6 +69,14 @@ def episode(episode_id, index_id, published, at=T0, description=None):
             "episode": None, "season": None, "image": ""}
 
 
+def response(response_id, kind, body, index_id=None, record_key=None, url="u", status=200, at=T0, error=None):
+    """A raw answer of a fetch run; text bodies are encoded, other values written as JSON."""
+    if body is not None and not isinstance(body, bytes):
+        body = (body if isinstance(body, str) else json.dumps(body)).encode()
+    return {"response_id": response_id, "kind": kind, "index_id": index_id, "record_key": record_key, "url": url,
+            "fetched_at": at, "http_status": status, "body": body, "error": error}
+
+
 def rss(channel_xml="", items=()):
     """A small RSS 2.0 document with the iTunes namespace."""
     body = "".join(f"<item>{i}</item>" for i in items)

@@ -38,7 +38,7 @@ def test_upsert_assets_replaces_only_this_runs_downloads(spark):
                       {"file_name": "unrelated.png", "content": b"U", "modified": T0}],
     )
     got = {r["file_name"]: (bytes(r["content"]), r["replaced"])
-           for r in refresh.upserted_assets(spark, folder).collect()}
+           for r in refresh.upsert_assets(spark, folder).collect()}
     assert got == {"a.png": (b"ADOT", True), "b.jpg": (b"B-stored", False), "unrelated.png": (b"U", False)}
     covers = {r["record_key"]: r["cover_source"] for r in refresh.resolve_covers(spark, folder).collect()}
     assert covers == {"a": "downloaded", "a.png": "downloaded", "b": "existing", "c": "failed"}

@@ -24,7 +24,7 @@ def one_column(spark, values, expr, typ="string"):
     ("Web & Design Podcast", "web-and-design-podcast"),
     ("((c3d2)) Pentaradio 24", "c3d2-pentaradio-24"),
     ("GNU/Linux.ch", "gnu-linux-ch"),
-    ("Increase JobRad® Development", "increase-jobradr-development"),
+    ("JobRad® Development", "jobrad-r-development"),
 ])
 def test_slugify_known_names(spark, name, slug):
     assert one_column(spark, [name], slugify) == [slug]

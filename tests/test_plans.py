@@ -37,11 +37,11 @@ def test_jobs_decode_each_input_once(spark):
     for job in (contacts.distinct_emails, contacts.resolve_authors, contacts.contact_summary,
                 contacts.attach_feed_documents, contacts.contact_candidates):
         plan = optimized(job(spark, folder))
-        assert plan.count("from_xml") == 1, job.__name__
+        assert plan.count("MapInArrow") == 1, job.__name__
         assert plan.count("parseJson") == 1, job.__name__
     for job in (catalog.read_catalog, refresh.filter_indexed, refresh.decode_feeds):
         assert optimized(job(spark, folder)).count("parseJson") == 1, job.__name__
-    assert optimized(inputs.quarantine_report(spark, folder)).count("from_xml") == 1
+    assert optimized(inputs.quarantine_report(spark, folder)).count("MapInArrow") == 2
     assert contacts.distinct_emails(spark, folder).collect()[0]["emails"] == ["x@y.example"]
 
 

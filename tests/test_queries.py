@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import sketches
 from feedloom.plans import catalog, contacts, inputs, publish, refresh
+from feedloom.sources import fetch
 from feedloom.streaming import jobs
 from tests.builders import catalog_file, document, lookup, rss, write_tables, yaml_file
 
@@ -99,24 +100,37 @@ def test_fetching_asks_each_distinct_request_once(spark):
         feed_lookups=[lookup(1, 1, {"artwork": "https://img.example/a.png"})],
     )
 
+    asked = spark.sparkContext.accumulator(0)
+
     def transport():
         # A stand-in for the network, made up for the test.
-        def fetch(kind, key, url):
-            return (200, f"{kind}:{key}".encode(), None) if kind != "cover" else (404, None, "http status 404")
+        def fetch(kind, url):
+            asked.add(1)
+            return (200, f"{kind}:{url}".encode(), None) if kind != "cover" else (404, None, "http status 404")
         return fetch
 
-    got = sorted((r["kind"], r["request_key"], r["url"], r["status"], r["body"], r["error"])
-                 for r in inputs.fetch_responses(spark, folder, transport).collect())
-    lookup_url = inputs.INDEX_LOOKUP_URL % 1
+    fetched = inputs.fetch_responses(spark, folder, transport)
+    got = sorted((r["kind"], r["index_id"], r["record_key"], r["url"], r["http_status"], r["body"] and bytes(r["body"]), r["error"])
+                 for r in fetched.collect())
+    cover, document = "https://img.example/a.png", "https://f.example/shared"
+    feed, episodes = "podcasts/byfeedid?id=1", "episodes/byfeedid?id=1&max=1000"
     assert got == [
-        ("cover", "a", "https://img.example/a.png", 404, None, "http status 404"),
-        ("cover", "b", "https://img.example/a.png", 404, None, "http status 404"),
-        ("document", "https://f.example/shared", "https://f.example/shared", 200,
-         bytearray(b"document:https://f.example/shared"), None),
-        ("feed", "1", lookup_url, 200, bytearray(b"feed:1"), None),
+        ("cover", None, "a", cover, 404, None, "http status 404"), ("cover", None, "b", cover, 404, None, "http status 404"),
+        ("document", None, None, document, 200, f"document:{document}".encode(), None),
+        ("episodes", 1, None, episodes, 200, f"episodes:{episodes}".encode(), None),
+        ("feed", 1, None, feed, 200, f"feed:{feed}".encode(), None),
     ]
-    replayed = inputs.fetch_responses(spark, folder).where(F.col("kind") == "feed").collect()
-    assert [(r["request_key"], r["status"]) for r in replayed] == [("1", 200)]
+    assert asked.value == 4  # a shared cover is fetched once, and reading the result again fetches nothing
+    assert fetched.select("response_id").distinct().count() == 5
+    replayed = {r["kind"]: r["http_status"] for r in inputs.fetch_responses(spark, folder).collect()}
+    assert replayed == {"feed": 200, "episodes": 0, "document": 0, "cover": 0}
+
+
+def test_requests_are_spread_over_tasks(spark):
+    requests = spark.createDataFrame([("document", f"https://f.example/{k % 90}") for k in range(100)], "kind string, url string")
+    answers = fetch.fetch_urls(requests, lambda: lambda kind, url: (200, url.encode(), None), task_requests=10)
+    assert answers.count() == 90
+    assert answers.select(F.spark_partition_id()).distinct().count() > 5
 
 
 def test_a_fetch_run_plans_each_request_once(spark):
