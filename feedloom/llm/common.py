@@ -1,11 +1,11 @@
-"""Helpers that the operators of this package share: word and letter streams in numpy, bounded broadcasts."""
+"""Helpers that the operators of this package share: word and letter streams in numpy."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than ASCII white space.
@@ -14,9 +14,6 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # UTF-8 bytes that are worked on at once; only a single longer word makes a larger block.
 BLOCK_BYTES = 1 << 20
 
-# Most rows of a table that is sent to every executor.
-BROADCAST_ROWS = 100_000
-
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _rng = np.random.default_rng(20240607)
@@ -32,11 +29,6 @@ def bucket_of(column: str, buckets: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
 
 
-def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast of ``df`` if it has at most ``rows`` rows; leave the choice to Spark beyond."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     x = x ^ (x >> np.uint64(30))
@@ -154,12 +146,3 @@ def letter_grams(data: np.ndarray, lengths: range, bits: int) -> Iterator[tuple[
         if n in lengths:
             mixed = (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
             yield (mixed >> np.uint32(32 - bits)).astype(np.int64), ~crosses
-
-
-def spread_join(left: DataFrame, right: DataFrame, key: str, right_key: str, how: str = "inner") -> DataFrame:
-    """Equi-join on whole-number keys of which one may hold a large share of the rows.
-
-    Rows that an aggregate has left partitioned by the key would stay so, and Spark splits a hot
-    key only in a shuffle that the join itself asks for. Joining on the inverted keys asks for one.
-    """
-    return left.join(right, F.bitwise_not(F.col(key)) == F.bitwise_not(F.col(right_key)), how)

@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import letter_blocks, letter_grams, small
+from feedloom.llm.common import letter_blocks, letter_grams
+from feedloom.operators.joins import small
 
 # Families of common written languages; a language that is not listed is a family of its own.
 FAMILIES = {

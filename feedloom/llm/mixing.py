@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import WORD_PATTERN, small
+from feedloom.llm.common import WORD_PATTERN
+from feedloom.operators.joins import small
 from feedloom.storage import materialize
 
 # Ranks are whole numbers below 2^RANK_BITS, cut by LEVEL_BITS at a time.

@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import mix, small, spread_join, word_hashes
-from feedloom.llm.components import connected_components
+from feedloom.llm.common import mix, word_hashes
+from feedloom.operators.components import connected_components
+from feedloom.operators.joins import small, spread_join
 from feedloom.storage import materialize
 
 PART_BITS = 256

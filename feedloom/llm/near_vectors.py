@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import small, spread_join
-from feedloom.llm.components import connected_components
+from feedloom.operators.components import connected_components
+from feedloom.operators.joins import small, spread_join
 from feedloom.storage import materialize
 
 BUCKET_ROWS = 256  # vectors that a bucket holds if they are spread evenly

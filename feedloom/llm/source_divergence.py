@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import blocks, small
+from feedloom.llm.common import blocks
+from feedloom.operators.joins import small
 from feedloom.storage import materialize
 
 # Shares are counted in this many parts.
