@@ -30,7 +30,7 @@ from feedloom.operators.joins import small, spread_join
 from feedloom.storage import materialize
 
 PART_BITS = 256
-BAND_GROWTH = 1.4
+BAND_GROWTH = 1.6
 SKETCH_BITS = 1024  # of the smallest short sketch; larger sets have as many bits as shingles, to a power of two
 SMALL_GROUP = 8  # texts that are all compared with each other
 BLOCK_ROWS = 1024  # of a larger group are compared with as many others in one task
@@ -76,13 +76,18 @@ class Sketches:
         keys = []
         # A set of the next band can be linked too, if its smallest size is in reach.
         for b in (band, band + 1) if 100 * len(items) >= self.percent * self.lows[band + 1] else (band,):
-            if self.apart[b] == 0:
+            largest = min(int(self.lows[b + 1]) - 1, 100 * len(items) // self.percent)  # set of the band that may be linked
+            apart = (len(items) + largest) * (100 - self.percent) // (100 + self.percent)
+            if apart == 0:
                 continue  # only equal sets are that similar
             parts = int(self.apart[b] + self.agree[b])
+            needed = int(apart + self.agree[b])
             bit = mix(items ^ np.uint64(b)) % np.uint64(parts * PART_BITS)
             sketch = np.zeros(parts, np.uint64)
             np.bitwise_xor.at(sketch, (bit // np.uint64(PART_BITS)).astype(np.int64), mix(bit + np.uint64(1)))  # equal bits cancel
-            key = mix(sketch + mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)))
+            # Of the first parts, no more differ than shingles do: a smaller set needs fewer of them.
+            sketch = sketch[:needed]
+            key = mix(sketch + mix(np.arange(len(sketch), dtype=np.uint64) + np.uint64(b << 32)))
             empty = sketch == 0
             # Linked sets share at least two of these keys: with fewer empty parts, two that agree are not empty.
             keys.append(key if empty.sum() >= self.agree[b] - 1 else key[~empty])
@@ -105,18 +110,23 @@ def _text_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> DataFrame:
-    """(part, set) for every part that at least two different sets have."""
+    """(part, set) for every part that at least two different sets have.
+
+    The leading bits of a part's key are its range, of which there are at least ``ranges``, and are
+    sent once for all its keys; the next 32 bits are sent with each key. Parts that agree in all of
+    these count as one, which adds a few candidates.
+    """
     sketches = Sketches(percent)
     schema = "range long, parts binary, sets binary, shared boolean"
+    bits = min(31, (ranges - 1).bit_length())
 
     def packed(parts: np.ndarray, sets: np.ndarray, shared: bool) -> Iterator[tuple]:
         if not len(parts):
             return
         order = np.argsort(parts)
         parts, sets = parts[order], sets[order]
-        of = (parts >> np.uint64(24)) % np.uint64(ranges)
-        order = np.argsort(of, kind="stable")
-        parts, sets, of = parts[order], sets[order], of[order]
+        of = parts >> np.uint64(64 - bits)
+        parts = (parts >> np.uint64(32 - bits)).astype(np.uint32)
         cuts = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
         for a, b in zip(cuts, [*cuts[1:], len(of)], strict=True):
             yield int(of[a]), parts[a:b].tobytes(), sets[a:b].tobytes(), shared
@@ -147,6 +157,9 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts, sets = None, [], []
 
+        def named(of: int, keys: bytes) -> np.ndarray:
+            return (np.int64(of) << 32) + np.frombuffer(keys, np.uint32)
+
         def shared_of() -> pa.RecordBatch:
             part, name = np.concatenate(parts), np.concatenate(sets)
             order = np.lexsort((name, part))
@@ -155,13 +168,13 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
             part, name = part[new], name[new]
             same = np.concatenate([part[1:] == part[:-1], [False]])
             same[1:] |= same[:-1].copy()
-            return pa.RecordBatch.from_arrays([pa.array(part[same].view(np.int64)), pa.array(name[same])], ["part", "set"])
+            return pa.RecordBatch.from_arrays([pa.array(part[same]), pa.array(name[same])], ["part", "set"])
 
         for batch in batches:
             for of, p, s, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                p, s = np.frombuffer(p, np.uint64), np.frombuffer(s, np.int64)
+                p, s = named(of, p), np.frombuffer(s, np.int64)
                 if shared:
-                    yield pa.RecordBatch.from_arrays([pa.array(p.view(np.int64)), pa.array(s)], ["part", "set"])
+                    yield pa.RecordBatch.from_arrays([pa.array(p), pa.array(s)], ["part", "set"])
                     continue
                 if of != held and parts:
                     yield shared_of()
@@ -174,7 +187,7 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
 
     # What is known to be shared goes anywhere, the rest meets by its range.
     place = F.when(F.col("shared"), F.xxhash64("range", "sets")).otherwise(F.col("range"))
-    return (texts.select("text").mapInArrow(cut, schema).withColumn("range", place).repartition("range")
+    return (texts.select("text").mapInArrow(cut, schema).repartition(place)
             .sortWithinPartitions("range").mapInArrow(meet, "part long, set long"))
 
 
@@ -294,15 +307,18 @@ def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     few = sized.where("size IS NULL").groupBy("part").agg(F.collect_set("set").alias("all"))
     together = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
     many = sized.where("size IS NOT NULL")
-    # The most typical text of a group shares the most parts with others.
-    degree = many.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
-    centre = (spread_join(many, degree, "set", "_set").groupBy("part")
-              .agg(F.max_by("set", F.struct("degree", "set")).alias("centre"))
+    # A text meets the centres of a few of its parts only: those with the lowest and highest keys, which
+    # texts with common parts often agree on. The most typical text there has the most parts.
+    key, other = F.col("part"), F.struct(F.xxhash64("part"), F.col("part").alias("part"))
+    few_parts = F.array_distinct(F.array(F.min(key), F.max(key), F.min(other)["part"], F.max(other)["part"]))
+    chosen = materialize(many.groupBy("set").agg(F.count(F.lit(1)).alias("degree"), few_parts.alias("parts"))
+                         .select("set", "degree", F.explode("parts").alias("part")))
+    centre = (chosen.groupBy("part").agg(F.max_by("set", F.struct("degree", "set")).alias("centre"))
               .select(F.col("part").alias("_part"), "centre"))
-    stars = spread_join(many, small(materialize(centre)), "part", "_part").where("set != centre")
+    stars = spread_join(chosen, centre, "part", "_part").where("set != centre")
     # Linked texts share two parts. If one of them is in a larger group, the pair is met there at the latest.
-    pairs = (together.union(stars.select(F.least("set", "centre"), F.greatest("set", "centre")))
-             .groupBy("a", "b").count().where("count > 1").select("a", "b"))
+    pairs = (together.groupBy("a", "b").count().where("count > 1").select("a", "b")
+             .union(stars.select(F.least("set", "centre"), F.greatest("set", "centre"))).distinct())
     links = materialize(_verified(materialize(_in_reach(pairs, sets, percent)), texts, sets, width, percent))
     components = connected_components(links)
 
