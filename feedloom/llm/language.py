@@ -91,13 +91,14 @@ def fit_language(labelled: DataFrame, per_language: int = 800,
                  families: dict[str, tuple[str, ...]] | None = None) -> LanguageModel:
     """Fit on (text, lang) rows with a language and a text; about ``per_language`` of each are used.
 
-    The rows are drawn by a hash of the text, in one pass over the labels and one over the texts.
+    The rows are drawn by a hash of the text, in one pass over the labels and one over the texts. Equal
+    texts count once, so copies neither exceed the bound nor dominate the fit.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     counts = labelled.groupBy("lang").count()
     share = small(counts.select(F.col("lang").alias("_lang"), (F.lit(float(per_language)) / F.col("count")).alias("_share")))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.join(share, F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("lang", "text")
+    sample = labelled.join(share, F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("lang", "text").distinct()
     rows = sorted(map(tuple, sample.collect()))  # bounded by per_language for each language
     return train_language([r[1] for r in rows], [r[0] for r in rows], families)
 
