@@ -33,6 +33,7 @@ PART_BITS = 256
 BAND_GROWTH = 1.6
 SKETCH_BITS = 1024  # of the smallest short sketch; larger sets have as many bits as shingles, to a power of two
 SMALL_GROUP = 8  # texts that are all compared with each other
+HELD_PARTS = 1 << 20  # that a task holds before it sends them
 BLOCK_ROWS = 1024  # of a larger group are compared with as many others in one task
 
 
@@ -131,28 +132,35 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
         for a, b in zip(cuts, [*cuts[1:], len(of)], strict=True):
             yield int(of[a]), parts[a:b].tobytes(), sets[a:b].tobytes(), shared
 
+    def packed_sets(own: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        parts = np.concatenate(list(own.values()))
+        sets = np.repeat(np.fromiter(own, np.int64, len(own)), [len(p) for p in own.values()])
+        order = np.argsort(parts, kind="stable")
+        parts, sets = parts[order], sets[order]
+        again = np.concatenate([[False], parts[1:] == parts[:-1]]) if len(parts) else np.zeros(0, bool)
+        both = again | np.append(again[1:], False) if len(parts) else again
+        # A part that repeats here is shared for certain: one row stands for it where parts meet.
+        rows = [*packed(parts[~again], sets[~again], False), *packed(parts[both], sets[both], True)]
+        for k in range(0, len(rows), 4096):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows[k:k + 4096], strict=True), (pa.int64(), pa.binary(), pa.binary(), pa.bool_()), strict=True)],
+                ["range", "parts", "sets", "shared"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own: dict[int, np.ndarray] = {}
+            held = 0
             for _, words in word_hashes(batch.column(0).to_pylist()):
                 items = shingles(words, width)
                 name = set_name(items)
                 if name not in own:
                     own[name] = sketches.parts(items)
-            if not own:
-                continue
-            parts = np.concatenate(list(own.values()))
-            sets = np.repeat(np.fromiter(own, np.int64, len(own)), [len(p) for p in own.values()])
-            order = np.argsort(parts, kind="stable")
-            parts, sets = parts[order], sets[order]
-            again = np.concatenate([[False], parts[1:] == parts[:-1]]) if len(parts) else np.zeros(0, bool)
-            both = again | np.append(again[1:], False) if len(parts) else again
-            # A part that repeats here is shared for certain: one row stands for it where parts meet.
-            rows = [*packed(parts[~again], sets[~again], False), *packed(parts[both], sets[both], True)]
-            for k in range(0, len(rows), 4096):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows[k:k + 4096], strict=True), (pa.int64(), pa.binary(), pa.binary(), pa.bool_()), strict=True)],
-                    ["range", "parts", "sets", "shared"])
+                    held += len(own[name])
+                if held > HELD_PARTS:
+                    yield from packed_sets(own)
+                    own, held = {}, 0
+            if own:
+                yield from packed_sets(own)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts, sets = None, [], []
@@ -307,18 +315,15 @@ def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     few = sized.where("size IS NULL").groupBy("part").agg(F.collect_set("set").alias("all"))
     together = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
     many = sized.where("size IS NOT NULL")
-    # A text meets the centres of a few of its parts only: those with the lowest and highest keys, which
-    # texts with common parts often agree on. The most typical text there has the most parts.
-    key, other = F.col("part"), F.struct(F.xxhash64("part"), F.col("part").alias("part"))
-    few_parts = F.array_distinct(F.array(F.min(key), F.max(key), F.min(other)["part"], F.max(other)["part"]))
-    chosen = materialize(many.groupBy("set").agg(F.count(F.lit(1)).alias("degree"), few_parts.alias("parts"))
-                         .select("set", "degree", F.explode("parts").alias("part")))
-    centre = (chosen.groupBy("part").agg(F.max_by("set", F.struct("degree", "set")).alias("centre"))
+    # The most typical text of a group shares the most parts with others.
+    degree = many.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
+    centre = (spread_join(many, degree, "set", "_set").groupBy("part")
+              .agg(F.max_by("set", F.struct("degree", "set")).alias("centre"))
               .select(F.col("part").alias("_part"), "centre"))
-    stars = spread_join(chosen, centre, "part", "_part").where("set != centre")
+    stars = spread_join(many, small(materialize(centre)), "part", "_part").where("set != centre")
     # Linked texts share two parts. If one of them is in a larger group, the pair is met there at the latest.
-    pairs = (together.groupBy("a", "b").count().where("count > 1").select("a", "b")
-             .union(stars.select(F.least("set", "centre"), F.greatest("set", "centre"))).distinct())
+    pairs = (together.union(stars.select(F.least("set", "centre"), F.greatest("set", "centre")))
+             .groupBy("a", "b").count().where("count > 1").select("a", "b"))
     links = materialize(_verified(materialize(_in_reach(pairs, sets, percent)), texts, sets, width, percent))
     components = connected_components(links)
 
