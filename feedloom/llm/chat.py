@@ -49,6 +49,21 @@ def _read_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
+def _joined_texts(parts: list[dict]) -> Iterator[dict]:
+    """The parts with neighbouring texts joined, so that a control string can't be spread over several."""
+    held = None
+    for part in parts:
+        if (part["kind"] or "text") != "text":
+            if held:
+                yield held
+            held = None
+            yield part
+        else:
+            held = part | {"text": (held["text"] if held else "") + (part["text"] or "")}
+    if held:
+        yield held
+
+
 class Flattener:
     """Visits the parts of a chat and builds its text."""
 
@@ -89,7 +104,7 @@ class Flattener:
     def turn(self, role: str, parts: list[dict]) -> None:
         self.add(f"{START}{_role(role)}\n")
         begin = self.length
-        for part in parts:
+        for part in _joined_texts(parts):
             before = self.length
             self.visit(part)
             if role == "assistant" and (part["kind"] or "text") == "text" and self.length > before:

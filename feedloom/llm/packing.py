@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame
 # How the tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The one control string of the vocabulary. In a text it is one token, too.
+END_OF_TEXT = "<|endoftext|>"
+
 # Characters tokenized in one call; longer texts are cut where no token can span.
 CALL_CHARS = 1 << 20
 
@@ -34,14 +37,14 @@ _encodings: dict = {}
 
 
 def byte_bpe(path: str | None = None):
-    """Encoder of the byte-level vocabulary in a file of ranks; control strings in a text are ordinary text."""
+    """Encoder of the byte-level vocabulary in a file of ranks; the next id after these stands for ``END_OF_TEXT``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     if path not in _encodings:
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[path] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _encodings[path] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
     return _encodings[path]
 
 
@@ -53,9 +56,9 @@ def token_ids(encoding, text: str | None) -> np.ndarray:
         cut = start + CALL_CHARS
         while cut < len(text) and not (text[cut] == " " and text[cut - 1].isalpha()):
             cut += 1
-        parts.append(encoding.encode_to_numpy(text[start:cut], disallowed_special=()))
+        parts.append(encoding.encode_to_numpy(text[start:cut], allowed_special="all"))
         start = cut
-    parts.append(encoding.encode_to_numpy(text[start:], disallowed_special=()))
+    parts.append(encoding.encode_to_numpy(text[start:], allowed_special="all"))
     return np.concatenate(parts).astype("<u4")
 
 

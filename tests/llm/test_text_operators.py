@@ -214,8 +214,7 @@ def test_packing_ids_are_those_of_the_tokenizer_file(docs):
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    texts = [r.text for r in docs.limit(50).collect() if r.text and len(r.text) < 10_000] + ["  a  b\n\n c'll 12 é中 <|endoftext|>"]
+    texts = [r.text for r in docs.limit(50).collect() if r.text and len(r.text) < 10_000] + ["  a  b\n\n c'll 12 é中 <|endoftext|>", "a<|endoftext|><|endoftext|> b <|endoftext", "<|endoftext|>"]
     assert [packing.token_ids(packing.byte_bpe(), t).tolist() for t in texts] == [
         e.ids for e in other.encode_batch(texts, add_special_tokens=False)]
     long = ("Long text, " * 200_000)
