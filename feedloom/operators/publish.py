@@ -64,7 +64,7 @@ def render_toc(catalog: DataFrame) -> DataFrame:
     """Table-of-contents lines: a heading per section with its count (seq 0), then a link per record (seq = rank)."""
     headings = toc_headings(catalog).select("section", F.lit(0).cast("bigint").alias("seq"),
                                             F.lit(None).cast("string").alias("record_key"), "text")
-    links = sort_by_name(catalog).select("section", F.col("rank").cast("bigint").alias("seq"), "record_key",
+    links = sort_by_name(catalog.select("record_key", "name", "slug", "archive")).select("section", F.col("rank").cast("bigint").alias("seq"), "record_key",
                                          toc_link().alias("text"))
     return headings.unionByName(links)
 

@@ -20,31 +20,31 @@ def approx_distinct(values: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _summaries(batches):
-    """Per-partition heavy hitters: the SUMMARY_SIZE largest local counts less the largest dropped one.
+    """Per-partition heavy hitters in SUMMARY_SIZE counters, whatever number of items there are.
 
-    The dropped count (the partition's bound) is emitted as one more row with a null item.
+    After each batch, the largest count without a counter is taken off all counts. The sum of
+    these (the partition's bound) is emitted as one more row with a null item.
     """
     import pandas as pd
 
-    counts = None
+    counts, bound = pd.Series(dtype="int64"), 0
     for batch in batches:
-        vc = batch["item"].value_counts()
-        counts = vc if counts is None else counts.add(vc, fill_value=0)
-    if counts is None or counts.empty:
-        return
-    counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-    bound = int(counts.iloc[SUMMARY_SIZE]) if len(counts) > SUMMARY_SIZE else 0
-    kept = counts.iloc[:SUMMARY_SIZE]
-    yield pd.DataFrame({"item": list(kept.index.astype(object)) + [None],
-                        "n": list(kept.values - bound) + [bound]})
+        counts = counts.add(batch["item"].value_counts(), fill_value=0).astype("int64").sort_values(ascending=False, kind="stable")
+        if len(counts) > SUMMARY_SIZE:
+            over = int(counts.iloc[SUMMARY_SIZE])
+            bound += over
+            counts = counts.iloc[:SUMMARY_SIZE] - over
+            counts = counts[counts > 0]
+    if len(counts) or bound:
+        yield pd.DataFrame({"item": [*counts.index.astype(object), None], "n": [*counts.values, bound]})
 
 
 def approx_top(values: DataFrame, column: str, k: int = 10) -> DataFrame:
     """The k most frequent values with overestimated counts, from mergeable per-partition summaries.
 
-    Each partition keeps its SUMMARY_SIZE largest counts and remembers the largest count
-    it dropped (its bound). A value's estimate is the sum over partitions of its count
-    where kept, else that partition's bound, so it is never below the exact count and
+    Each partition keeps SUMMARY_SIZE counters and remembers by how much they may be too
+    low (its bound). A value's estimate is the sum of its counters and of all bounds, so it
+    is never below the exact count and
     exceeds it by at most N / (SUMMARY_SIZE + 1). Only the summaries are shuffled, in one
     aggregate: the bounds travel as rows with a null item, whose sum is the total bound.
     """

@@ -74,7 +74,7 @@ def section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records ranked within their section by case-folded name."""
-    return ops.sort_by_name(catalog(spark, tables_dir)).select("section", "rank", "record_key", "sort_key")
+    return ops.sort_by_name(catalog(spark, tables_dir).select("record_key", "name", "archive")).select("section", "rank", "record_key", "sort_key")
 
 
 def display_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
