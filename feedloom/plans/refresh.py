@@ -31,8 +31,11 @@ def episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed state per index id from its latest lookup: found, removed or error."""
-    return feeds(spark, tables_dir)
+    """Feed state per index id from its latest lookup: found, removed or error.
+
+    Writes it as a new version, with the bodies that can't be decoded and the reason.
+    """
+    return feed_source.land_feeds(storage.load(spark, tables_dir, "feed_lookups"), storage.snapshot_path(spark, "decode_feeds", tables_dir))
 
 
 def dedupe_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.barrier import computed_once
 from feedloom.sources.catalog import is_object, with_json
+from feedloom.storage import write_version
 
 FEED_COLUMNS = ["index_id", "lookup_id", "outcome", "title", "image", "artwork", "last_update_time",
                 "itunes_id", "episode_count"]
@@ -28,7 +28,7 @@ def latest_lookups(feed_lookups: DataFrame) -> DataFrame:
 def decode_lookups(lookups: DataFrame) -> DataFrame:
     """Classify each lookup as found, removed or error and read the typed feed fields.
 
-    Also returns ``reason`` for error rows.
+    Error rows also have the ``reason`` and the ``body`` that could not be decoded.
     """
     v = F.col("v")
     feed_map = F.try_variant_get(v, "$.feed", "map<string,variant>")
@@ -53,15 +53,16 @@ def decode_lookups(lookups: DataFrame) -> DataFrame:
         return F.when(found, F.coalesce(F.try_variant_get("v", path, "bigint"), F.lit(0).cast("bigint")))
 
     parsed = with_json(lookups.select("index_id", "lookup_id", "http_status", "body"),
-                       F.when(F.col("http_status") == 200, F.col("body"))).drop("body")
-    return (parsed.select("index_id", "lookup_id", "v", outcome.alias("outcome"), reason.alias("reason"))
+                       F.when(F.col("http_status") == 200, F.col("body")))
+    return (parsed.select("index_id", "lookup_id", "v", "body", outcome.alias("outcome"), reason.alias("reason"))
             .select("index_id", "lookup_id", "outcome",
                     text("$.feed.title").alias("title"), text("$.feed.image").alias("image"),
                     text("$.feed.artwork").alias("artwork"),
                     number("$.feed.lastUpdateTime").alias("last_update_time"),
                     number("$.feed.itunesId").alias("itunes_id"),
                     number("$.feed.episodeCount").alias("episode_count"),
-                    F.when(F.col("outcome") == "error", F.col("reason")).alias("reason")))
+                    F.when(F.col("outcome") == "error", F.col("reason")).alias("reason"),
+                    F.when(F.col("outcome") == "error", F.col("body")).alias("body")))
 
 
 def decode_feeds(feed_lookups: DataFrame) -> DataFrame:
@@ -69,6 +70,14 @@ def decode_feeds(feed_lookups: DataFrame) -> DataFrame:
     return decode_lookups(latest_lookups(feed_lookups)).select(*FEED_COLUMNS)
 
 
+def land_feeds(feed_lookups: DataFrame, root: str) -> DataFrame:
+    """Write the decoded latest lookups as a new version and return the feed state per index id.
+
+    The table also keeps the body of each lookup that can't be decoded, with the reason.
+    """
+    return write_version(decode_lookups(latest_lookups(feed_lookups)), root).select(*FEED_COLUMNS)
+
+
 def feed_rejects(feed_lookups: DataFrame) -> DataFrame:
     """Latest lookups that decode to an error: (index_id, lookup_id, reason)."""
     return (decode_lookups(latest_lookups(feed_lookups)).where(F.col("outcome") == "error")

@@ -16,7 +16,7 @@ from feedloom.plans import catalog, refresh
 from feedloom.sources import markup
 from feedloom.sources.curated import RecordError, decode_record
 from feedloom.sources.files import read_file_folder, write_file_folder
-from tests.builders import T0, catalog_file, new_folder, response, rss, write_tables
+from tests.builders import T0, catalog_file, lookup, new_folder, response, rss, write_tables
 
 
 def by_key(df, *keys):
@@ -223,6 +223,15 @@ def test_first_result_survives_a_second_run(spark):
     assert len(done) == 2 and stopped not in done
 
 
+def test_undecodable_lookups_keep_their_bodies(spark):
+    # Made-up answers of the feed index.
+    folder = write_tables(spark, feed_lookups=[lookup(1, 1, {"title": "A"}), lookup(2, 2, "<html>busy", 503), lookup(3, 3, '{"feed": 4}'), lookup(4, 4, [])])
+    assert {r.index_id: r.outcome for r in refresh.decode_feeds(spark, folder).collect()} == {1: "found", 2: "error", 3: "error", 4: "removed"}
+    version = storage.committed_versions(spark, storage.snapshot_path(spark, "decode_feeds", folder))[-1]
+    kept = {r.lookup_id: (r.body, r.reason is None) for r in spark.read.parquet(f"{version}/data").collect()}
+    assert kept == {1: (None, True), 2: ("<html>busy", False), 3: ('{"feed": 4}', False), 4: (None, True)}
+
+
 def test_strict_reading_fails_on_a_bad_file(spark):
     folder = write_tables(spark, catalog_files=[catalog_file("a"), {"file_name": "b.json", "content": "{", "modified": T0}],
                           curated_files=[{"file_name": "a.yml", "content": "[", "modified": T0}])

@@ -39,7 +39,7 @@ def test_jobs_decode_each_input_once(spark):
         plan = optimized(job(spark, folder))
         assert plan.count("MapInArrow") == 1, job.__name__
         assert plan.count("parseJson") == 1, job.__name__
-    for job in (catalog.read_catalog, refresh.filter_indexed, refresh.decode_feeds):
+    for job in (catalog.read_catalog, refresh.filter_indexed, refresh.feeds):
         assert optimized(job(spark, folder)).count("parseJson") == 1, job.__name__
     assert optimized(inputs.quarantine_report(spark, folder)).count("MapInArrow") == 2
     assert contacts.distinct_emails(spark, folder).collect()[0]["emails"] == ["x@y.example"]
