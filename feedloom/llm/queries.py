@@ -5,16 +5,39 @@ Every function takes a session and the folder, reads whole tables and returns on
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import (exact_copies, infilling, language, language_model, mixing, near_texts, near_vectors, packing, source_divergence,
+from feedloom.llm import (chat, exact_copies, infilling, language, language_model, mixing, near_texts, near_vectors, packing, source_divergence,
                           toxicity, vector_search, warc)
 from feedloom.llm.common import bucket_of
 from feedloom.storage import load, shared_root
 
+_CHATS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format (conv_id, turn, role, text) chats and tell what is read back from each: its turns and the text under the loss mask."""
+    chats = chat.format_chats(turns.select("conv_id", "turn", "role", chat.text_parts(F.col("text")).alias("parts")))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for conv, text, spans in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+                read = chat.read_chat(text)
+                loss = "".join(chat.unescape(text[s["start"]:s["end"]]) for s in spans)
+                out.append((conv, len(read), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in read).encode()).hexdigest(),
+                            len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], [c.split()[0] for c in _CHATS.split(", ")])
+
+    return chats.select("conv_id", "formatted", "loss_spans").mapInArrow(digest, _CHATS)
+
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones."""
