@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedloom import storage
 from feedloom.functions.dates import ARCHIVE_MONTHS, archive_flag, freshness, parse_instant, shift_months
-from feedloom.operators import audit, cadence, covers, refresh
-from feedloom.plans.catalog import catalog
+from feedloom.operators import audit, cadence, covers, refresh, submissions, topics
+from feedloom.plans.catalog import catalog, curated_history
 from feedloom.schemas import CATALOG_COLUMNS
 from feedloom.sources import entries as entry_source
 from feedloom.sources import episodes as episode_source
@@ -115,6 +115,16 @@ def listing_eligibility(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return audit.listing_eligibility(catalog(spark, tables_dir), episodes(spark, tables_dir), parse_instant(as_of))
 
 
+def review_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every newly submitted record against the listing criteria, with what was known when it arrived."""
+    return submissions.review_submissions(curated_history(spark, tables_dir), episodes(spark, tables_dir))
+
+
+def topic_history(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per tag and month: how many shows started, published, slowed down or fell silent."""
+    return topics.topic_history(catalog(spark, tables_dir), episodes(spark, tables_dir), parse_instant(as_of))
+
+
 def filter_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog records that take part in a refresh."""
     return refresh.filter_indexed(catalog(spark, tables_dir)).select("record_key", "index_id")
@@ -188,10 +198,14 @@ def upsert_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return covers.upsert_assets(storage.load(spark, tables_dir, "cover_assets"), written)
 
 
-def refreshed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, fetched_dir: str | list[str] | None = None) -> DataFrame:
-    """The refreshed catalog (all records) with outcome, cover_source and error, not yet written."""
+def refreshed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, fetched_dir: str | list[str] | None = None,
+              records: DataFrame | None = None) -> DataFrame:
+    """The refreshed catalog (all records) with outcome, cover_source and error, not yet written.
+
+    ``records`` are refreshed in place of the stored catalog if given.
+    """
     fetched_dir = fetched_dir or tables_dir
-    e = refresh.enrich_from_feeds(catalog(spark, tables_dir), feeds(spark, fetched_dir))
+    e = refresh.enrich_from_feeds(catalog(spark, tables_dir) if records is None else records, feeds(spark, fetched_dir))
     e = refresh.attach_latest(e, latest_episode(spark, fetched_dir), parse_instant(as_of))
     # Covers are resolved for every row and used for found feeds, so the catalog isn't joined with itself.
     j = covers.resolve_covers(e.withColumn("_stored_image", F.col("image")), storage.load(spark, fetched_dir, "cover_downloads"),
