@@ -25,10 +25,11 @@ def latest_lookups(feed_lookups: DataFrame) -> DataFrame:
             .select("index_id", "r.*"))
 
 
-def decode_lookups(lookups: DataFrame) -> DataFrame:
+def decode_lookups(lookups: DataFrame, *keep: str) -> DataFrame:
     """Classify each lookup as found, removed or error and read the typed feed fields.
 
-    Error rows also have the ``reason`` and the ``body`` that could not be decoded.
+    Error rows also have the ``reason`` and the ``body`` that could not be decoded. Columns
+    named in ``keep`` are carried along.
     """
     v = F.col("v")
     feed_map = F.try_variant_get(v, "$.feed", "map<string,variant>")
@@ -52,10 +53,10 @@ def decode_lookups(lookups: DataFrame) -> DataFrame:
     def number(path):
         return F.when(found, F.coalesce(F.try_variant_get("v", path, "bigint"), F.lit(0).cast("bigint")))
 
-    parsed = with_json(lookups.select("index_id", "lookup_id", "http_status", "body"),
+    parsed = with_json(lookups.select("index_id", "lookup_id", "http_status", "body", *keep),
                        F.when(F.col("http_status") == 200, F.col("body")))
-    return (parsed.select("index_id", "lookup_id", "v", "body", outcome.alias("outcome"), reason.alias("reason"))
-            .select("index_id", "lookup_id", "outcome",
+    return (parsed.select("index_id", "lookup_id", "v", "body", *keep, outcome.alias("outcome"), reason.alias("reason"))
+            .select("index_id", "lookup_id", *keep, "outcome",
                     text("$.feed.title").alias("title"), text("$.feed.image").alias("image"),
                     text("$.feed.artwork").alias("artwork"),
                     number("$.feed.lastUpdateTime").alias("last_update_time"),
