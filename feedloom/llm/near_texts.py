@@ -308,19 +308,17 @@ def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     sets = materialize(own.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc")))
 
-    # Few parts have many texts, so only their sizes are kept and joined.
-    large = (parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_GROUP)
-             .withColumnRenamed("part", "_part"))
+    # The most typical text of a group shares the most parts with others. Few parts have many texts, so
+    # only their sizes and centres are kept and joined.
+    degree = parts.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
+    large = (spread_join(parts, degree, "set", "_set").groupBy("part")
+             .agg(F.count(F.lit(1)).alias("size"), F.max_by("set", F.struct("degree", "set")).alias("centre"))
+             .where(F.col("size") > SMALL_GROUP).withColumnRenamed("part", "_part"))
     sized = materialize(spread_join(parts, small(materialize(large)), "part", "_part", "left").drop("_part"))
     few = sized.where("size IS NULL").groupBy("part").agg(F.collect_set("set").alias("all"))
     together = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
-    many = sized.where("size IS NOT NULL")
-    # The most typical text of a group shares the most parts with others.
-    degree = many.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
-    centre = (spread_join(many, degree, "set", "_set").groupBy("part")
-              .agg(F.max_by("set", F.struct("degree", "set")).alias("centre"))
-              .select(F.col("part").alias("_part"), "centre"))
-    stars = spread_join(many, small(materialize(centre)), "part", "_part").where("set != centre")
+    stars = sized.where("set != centre")
+    many = sized.where("size IS NOT NULL").drop("centre")
     # Linked texts share two parts. If one of them is in a larger group, the pair is met there at the latest.
     pairs = (together.union(stars.select(F.least("set", "centre"), F.greatest("set", "centre")))
              .groupBy("a", "b").count().where("count > 1").select("a", "b"))
