@@ -10,6 +10,7 @@ from feedloom.operators.joins import spread_join
 
 LEVELS = 61  # of time spans: from one microsecond to all time
 ALWAYS = 1 << (LEVELS - 1)
+FEW_VERSIONS = 32  # with the same index id or feed URL: an instant is compared with each of them
 
 
 def episodes_until(episodes: DataFrame, asked: DataFrame) -> DataFrame:
@@ -58,23 +59,30 @@ def _spans(start: Column, end: Column) -> Column:
 def known_records(submitted: DataFrame, history: DataFrame) -> DataFrame:
     """(record_key, duplicate_of): the smallest other record in force at ``submitted_at`` with the same index id or feed URL.
 
-    The time in which a version is in force is cut into spans whose lengths are powers of two. Every
+    Where few versions share an id or URL, each instant is compared with all of them. For a common one,
+    the time in which a version is in force is cut into spans whose lengths are powers of two. Every
     span keeps its two smallest records, and an instant looks at the one span of each length that holds
     it. So records that share a very common URL are never paired with each other.
     """
+    # No side of a join is small here, though Spark may take it for that before links and spans become rows
+    # of their own. Sorted joins keep them all off the driver.
     links = _links(history, "valid_from", "valid_to")
-    shared = links.groupBy("link").agg(F.min("record_key").alias("_low"), F.max("record_key").alias("_high")).where("_low != _high")
-    shared = shared.select(F.col("link").alias("_link"))
+    shared = (links.groupBy("link").agg(F.min("record_key").alias("_low"), F.max("record_key").alias("_high"), F.count(F.lit(1)).alias("versions"))
+              .where("_low != _high").select(F.col("link").alias("_link"), "versions").hint("merge"))
+    known = spread_join(links.withColumnRenamed("record_key", "other"), shared, "link", "_link").drop("_link")
+    asked = spread_join(_links(submitted, "submitted_at"), shared, "link", "_link").drop("_link")
+    few = F.col("versions") <= FEW_VERSIONS
+    near = (asked.where(few).drop("versions").join(known.where(few).drop("versions").hint("merge"), "link")
+            .where("valid_from <= submitted_at AND (valid_to IS NULL OR valid_to > submitted_at)"))
+
     until = F.coalesce(F.unix_micros("valid_to"), F.lit(ALWAYS))
-    least = Window.partitionBy("link", "level", "span").orderBy("record_key")
-    spans = (spread_join(links, shared, "link", "_link", "left_semi")
-             .select("link", F.col("record_key").alias("other"), F.inline(_spans(F.unix_micros("valid_from"), until)))
-             .withColumnRenamed("other", "record_key").withColumn("_r", F.row_number().over(least)).where("_r <= 2")
-             .select("link", "level", "span", F.col("record_key").alias("other")))
-    asked = (spread_join(_links(submitted, "submitted_at"), shared, "link", "_link", "left_semi")
-             .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-             .withColumn("span", F.call_function("shiftright", F.unix_micros("submitted_at"), F.col("level"))))
-    return (asked.join(spans, ["link", "level", "span"]).where("other != record_key")
+    least = Window.partitionBy("link", "level", "span").orderBy("other")
+    spans = (known.where(~few).select("link", "other", F.inline(_spans(F.unix_micros("valid_from"), until)))
+             .withColumn("_r", F.row_number().over(least)).where("_r <= 2").drop("_r"))
+    instants = (asked.where(~few).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+                .withColumn("span", F.call_function("shiftright", F.unix_micros("submitted_at"), F.col("level"))))
+    common = instants.join(spans.hint("merge"), ["link", "level", "span"])
+    return (near.select("record_key", "other").union(common.select("record_key", "other")).where("other != record_key")
             .groupBy("record_key").agg(F.min("other").alias("duplicate_of")))
 
 
@@ -91,7 +99,7 @@ def review_submissions(history: DataFrame, episodes: DataFrame) -> DataFrame:
     indexed = first.where("index_id > 0")
     counted = episodes_until(episodes, indexed.select("index_id", "t").distinct())
     cutoff = shift_months(F.col("t"), FRESH_MONTHS)
-    judged = (indexed.join(counted, ["index_id", "t"])
+    judged = (indexed.join(counted.hint("merge"), ["index_id", "t"])
               .select("record_key", "n_episodes", (F.col("n_episodes") >= 3).alias("enough_episodes"),
                       F.coalesce(F.col("first_published") <= cutoff, F.lit(False)).alias("old_enough"),
                       F.coalesce(F.col("latest_published") >= cutoff, F.lit(False)).alias("active")))

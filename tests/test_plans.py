@@ -112,3 +112,16 @@ def test_scans_read_only_the_columns_a_job_uses(spark):
     schemas = read_schemas(refresh.resolve_covers(spark, folder))
     assert any("download_id" in s for s in schemas)
     assert not any("content:binary" in s for s in schemas)
+
+
+def test_links_of_submissions_are_not_sent_to_every_task(spark):
+    from feedloom.operators.submissions import known_records
+
+    # Made up: two records with one feed and a hundred with another.
+    rows = [(f"r{k}", 0, "a" if k < 2 else "b", k) for k in range(102)]
+    history = (spark.createDataFrame(rows, "record_key string, index_id long, rss_feed string, at long")
+               .select("record_key", "index_id", "rss_feed", F.timestamp_seconds("at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")))
+    found = known_records(history.withColumnRenamed("valid_from", "submitted_at"), history)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.record_key: r.duplicate_of for r in found.collect()} == {"r1": "r0"} | {
+        f"r{k}": min(f"r{i}" for i in range(2, k)) for k in range(3, 102)}
