@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.words import without_markup, words
+from feedloom.storage import materialize
 
 # Episodes for which a further folder of words pays off.
 BUCKET_EPISODES = 100_000
 
+# Words that one task counts and sorts.
+TASK_WORDS = 2_000_000
+
 # How soon repeated uses of a word add less, and how much long texts are held back.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
@@ -28,15 +32,18 @@ def write_index(episodes: DataFrame, folder: str) -> None:
     Markup doesn't count as text; null title and description count as empty.
     """
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
-    worded = episodes.select("episode_id", words(without_markup(text)).alias("words"))
-    totals = worded.agg(F.count(F.lit(1)).alias("episodes"), F.avg(F.size("words")).alias("mean_words"))
+    worded = materialize(episodes.select("episode_id", words(without_markup(text)).alias("words")).withColumn("n_words", F.size("words")))
+    totals = worded.agg(F.count(F.lit(1)).alias("episodes"), F.avg("n_words").alias("mean_words"))
     totals.write.parquet(f"{folder}/totals")
-    buckets = 1 + episodes.sparkSession.read.parquet(f"{folder}/totals").first()["episodes"] // BUCKET_EPISODES
-    postings = (worded.select("episode_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    total = episodes.sparkSession.read.parquet(f"{folder}/totals").first()
+    buckets = 1 + total["episodes"] // BUCKET_EPISODES
+    # As many tasks as the words need, so that none counts or sorts more of them in a larger index.
+    tasks = 1 + int(total["episodes"] * (total["mean_words"] or 0) / TASK_WORDS)
+    postings = (worded.repartition(tasks, "episode_id").select("episode_id", "n_words", F.explode("words").alias("word"))
                 .groupBy("episode_id", "n_words", "word").agg(F.count(F.lit(1)).alias("uses"))
                 .withColumn("bucket", _bucket(buckets)))
     # A common word may need several files, so rows are dealt by word and episode.
-    (postings.repartitionByRange("bucket", "word", "episode_id").sortWithinPartitions("bucket", "word", "episode_id")
+    (postings.repartitionByRange(tasks, "bucket", "word", "episode_id").sortWithinPartitions("bucket", "word", "episode_id")
      .write.partitionBy("bucket").parquet(f"{folder}/postings"))
     episodes.sparkSession.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{folder}/layout")
 

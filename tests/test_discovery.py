@@ -103,3 +103,14 @@ def test_suggestions_for_given_records(spark, data_root):
     f1 = lambda pairs: 2 * len(pairs & true) / (len(pairs) + len(true))
     print(f1(got), f1({(k, common) for k in due}))
     assert f1(got) >= f1({(k, common) for k in due}) + 0.1
+
+
+def test_a_larger_index_is_built_by_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(search, "TASK_WORDS", 500)
+    # Made-up episodes of ten words each, one of which all have.
+    texts = [(k, "all", " ".join(f"w{k * i % 997}" for i in range(1, 10))) for k in range(1, 401)]
+    search.write_index(spark.createDataFrame(texts, "episode_id long, title string, description string"), f"{tmp_path}/index")
+    postings = spark.read.parquet(f"{tmp_path}/index/postings")
+    files = [r["count"] for r in postings.groupBy(F.input_file_name()).count().collect()]
+    assert max(files) <= 1000 and sum(files) == sum(len({d, *t.split()}) for _, d, t in texts)
+    assert {r.episode_id for r in search.search(spark, f"{tmp_path}/index", ["ALL"], 500).collect()} == set(range(1, 401))
