@@ -1,18 +1,19 @@
-"""Groups of near-copies among texts: an exact Jaccard join of word shingles by parity sketches.
+"""Groups of near-copies among texts: an exact Jaccard join of word shingles by shared parts.
 
-A text is its set of word shingles. Every shingle flips one bit of a sketch, so two sketches differ
-in at most as many bits as the sets have shingles that are not shared. For sets of a size band, the
-similarity bounds that number; a sketch cut into more parts than that must agree with every
-sketch in reach in some part (the pigeonhole principle). Texts that share a part are candidates, and
-candidates are verified on their whole sets, so no link is missed and none is wrong.
+A text is its set of word shingles. A set is dealt into parts by the hashes of its shingles. For sets
+of a size band, the similarity bounds the number of shingles that two linked sets don't share, and so
+the number of parts in which they differ. There are more parts than that, so linked sets agree in at
+least a known number of parts (the pigeonhole principle).
 
-Pairs that share no more than a common passage are told by a short sketch of the whole sets, before
-any set is sent.
+Parts that hold no more than a common passage are shared by many texts. As linked sets agree in
+several parts, each set can leave out as many of its most common ones, less one, and still shares a
+part with every set that it is linked with. What remains connects texts into families, which are
+hardly larger than the groups of near-copies. Whole sets are compared within a family only, so no
+link is missed and none is wrong. Texts that are connected already are not compared again: a task
+returns fewer links than it has texts.
 
 Parts meet in packed form: each task sends, for every range of part keys, one row with all its keys.
-A part that many texts share would give very many pairs. There the texts are compared with the most
-typical one first. Only texts that are not yet in one group after that are compared with each other,
-by their short sketches and a block at a time, and only what these leave becomes a pair.
+A large family is compared a pair of blocks at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.common import mix, word_hashes
@@ -29,12 +30,16 @@ from feedloom.operators.components import connected_components
 from feedloom.operators.joins import small, spread_join
 from feedloom.storage import materialize
 
-PART_BITS = 256
 BAND_GROWTH = 1.6
-SKETCH_BITS = 1024  # of the smallest short sketch; larger sets have as many bits as shingles, to a power of two
-SMALL_GROUP = 8  # texts that are all compared with each other
-HELD_PARTS = 1 << 20  # that a task holds before it sends them
-BLOCK_ROWS = 1024  # of a larger group are compared with as many others in one task
+SMALL_GROUP = 8  # texts of a part that are gathered in one row
+HELD_PARTS = 1 << 19  # that a task holds before it sends them
+NEEDED_ROWS = 2_000_000  # short rows on texts to compare, that are sent to every executor
+BLOCK_ROWS = 256  # of a family, up to MANY_BLOCKS blocks; then blocks grow, as every text is copied for each of them
+MANY_BLOCKS = 16
+MOST_ROWS = 4096  # of any block
+MOST_SHINGLES = 1 << 20  # of any block
+SENT_ROWS = 512  # of whole sets in a batch
+SKETCH_BITS = (1024, 8192)  # least and most of a short sketch
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -51,15 +56,14 @@ def set_name(items: np.ndarray) -> int:
     return int(mix(np.array([mix(items + np.uint64(1)).sum() + np.uint64(len(items))], np.uint64)).view(np.int64)[0])
 
 
-def short_sketch(items: np.ndarray) -> bytes:
-    """Every shingle flips one bit. Larger sketches fold to smaller ones, as their lengths are powers of two."""
-    bits = max(SKETCH_BITS, 1 << (len(items) - 1).bit_length())
+def short_sketch(items: np.ndarray, bits: int) -> np.ndarray:
+    """Every shingle flips one bit, so two sketches differ in no more bits than the sets have shingles that are not shared."""
     flips = np.bincount((mix(items + np.uint64(7)) % np.uint64(bits)).astype(np.int64), minlength=bits)
-    return np.packbits(flips & 1).tobytes()
+    return np.packbits(flips & 1).view(np.uint64)
 
 
-class Sketches:
-    """Sizes of bands and parts for a similarity of ``percent`` in 100."""
+class Parts:
+    """Sizes of bands and numbers of parts for a similarity of ``percent`` in 100."""
 
     def __init__(self, percent: int):
         self.percent = percent
@@ -69,45 +73,54 @@ class Sketches:
         self.lows = np.array(lows)
         most = 2 * (self.lows[1:] - 1)
         self.apart = most * (100 - percent) // (100 + percent)  # shingles not shared by linked sets of a band
-        self.agree = 3 + self.apart * 8 // 100  # parts in which linked sets agree at least
+        self.agree = 12 + self.apart * 8 // 100  # parts in which linked sets agree at least
 
-    def parts(self, items: np.ndarray) -> np.ndarray:
-        """Keys of the parts by which a set meets every set it may be linked with."""
+    def _dealt(self, items: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+        """(band, hashes, part of each hash, parts that the set needs) for each band of sets that it may be linked with."""
         band = int(np.searchsorted(self.lows, len(items), "right")) - 1
-        keys = []
         # A set of the next band can be linked too, if its smallest size is in reach.
         for b in (band, band + 1) if 100 * len(items) >= self.percent * self.lows[band + 1] else (band,):
             largest = min(int(self.lows[b + 1]) - 1, 100 * len(items) // self.percent)  # set of the band that may be linked
             apart = (len(items) + largest) * (100 - self.percent) // (100 + self.percent)
             if apart == 0:
                 continue  # only equal sets are that similar
-            parts = int(self.apart[b] + self.agree[b])
-            needed = int(apart + self.agree[b])
-            bit = mix(items ^ np.uint64(b)) % np.uint64(parts * PART_BITS)
-            sketch = np.zeros(parts, np.uint64)
-            np.bitwise_xor.at(sketch, (bit // np.uint64(PART_BITS)).astype(np.int64), mix(bit + np.uint64(1)))  # equal bits cancel
+            hashes = mix(items ^ np.uint64(b))
             # Of the first parts, no more differ than shingles do: a smaller set needs fewer of them.
-            sketch = sketch[:needed]
-            key = mix(sketch + mix(np.arange(len(sketch), dtype=np.uint64) + np.uint64(b << 32)))
-            empty = sketch == 0
+            yield b, hashes, (hashes % np.uint64(self.apart[b] + self.agree[b])).astype(np.int64), int(apart + self.agree[b])
+
+    def keys(self, items: np.ndarray) -> np.ndarray:
+        """Keys of the parts by which a set meets every set it may be linked with."""
+        keys = []
+        for b, hashes, part, needed in self._dealt(items):
+            sums = np.zeros(int(self.apart[b] + self.agree[b]), np.uint64)
+            np.bitwise_xor.at(sums, part, mix(hashes + np.uint64(1)))
+            sums = sums[:needed]
+            key = mix(sums + mix(np.arange(needed, dtype=np.uint64) + np.uint64(b << 32)))
+            empty = sums == 0
             # Linked sets share at least two of these keys: with fewer empty parts, two that agree are not empty.
             keys.append(key if empty.sum() >= self.agree[b] - 1 else key[~empty])
         return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
+    def spare(self, items: np.ndarray) -> int:
+        """How many of its most common keys a set can leave out and still share one with every set it is linked with."""
+        spare = [self.agree[b] - 2 - (np.bincount(part, minlength=needed)[:needed] == 0).sum() for b, _, part, needed in self._dealt(items)]
+        return max(1, int(min(spare, default=1)))
 
-def _text_sets(texts: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set, sketch) of each text; an empty text has neither of the last two."""
+
+def _text_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, set, spare) of each text; an empty text has neither of the last two."""
+    parts = Parts(percent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, short = np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows, [None] * batch.num_rows
+            sizes, names, spare = np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows, [None] * batch.num_rows
             for row, words in word_hashes(batch.column(1).to_pylist()):
                 items = shingles(words, width)
-                sizes[row], names[row], short[row] = len(items), set_name(items), short_sketch(items)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(names, pa.int64()), pa.array(short, pa.binary())],
-                                             ["doc_id", "n_shingles", "set", "sketch"])
+                sizes[row], names[row], spare[row] = len(items), set_name(items), parts.spare(items)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(names, pa.int64()), pa.array(spare, pa.int32())],
+                                             ["doc_id", "n_shingles", "set", "spare"])
 
-    return texts.mapInArrow(read, "doc_id long, n_shingles long, set long, sketch binary")
+    return texts.mapInArrow(read, "doc_id long, n_shingles long, set long, spare int")
 
 
 def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> DataFrame:
@@ -117,7 +130,7 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
     sent once for all its keys; the next 32 bits are sent with each key. Parts that agree in all of
     these count as one, which adds a few candidates.
     """
-    sketches = Sketches(percent)
+    keys = Parts(percent)
     schema = "range long, parts binary, sets binary, shared boolean"
     bits = min(31, (ranges - 1).bit_length())
 
@@ -154,7 +167,7 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
                 items = shingles(words, width)
                 name = set_name(items)
                 if name not in own:
-                    own[name] = sketches.parts(items)
+                    own[name] = keys.keys(items)
                     held += len(own[name])
                 if held > HELD_PARTS:
                     yield from packed_sets(own)
@@ -199,99 +212,93 @@ def _shared_parts(texts: DataFrame, width: int, percent: int, ranges: int) -> Da
             .sortWithinPartitions("range").mapInArrow(meet, "part long, set long"))
 
 
-def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """(a, b) pairs with the columns of both sets, those of a first."""
-    one = sets.select(F.col("set").alias("_a"), *[F.col(c).alias(f"{c}_a") for c in columns])
-    two = sets.select(F.col("set").alias("_b"), *[F.col(c).alias(f"{c}_b") for c in columns])
-    joined = spread_join(spread_join(pairs, one, "a", "_a"), two, "b", "_b")
-    return joined.select("a", "b", *[f"{c}_a" for c in columns], *[f"{c}_b" for c in columns])
-
-
-def _fits(one: np.ndarray, two: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sizes and short sketches allow two sets to be similar enough."""
-    differ = np.bitwise_count(x ^ y).sum(-1, dtype=np.int64)
-    return (differ * (100 + percent) <= (one + two) * (100 - percent)) & (100 * np.minimum(one, two) >= percent * np.maximum(one, two))
-
-
-def _folded(sketches: list[bytes], length: int) -> np.ndarray:
-    """Short sketches folded to ``length`` bytes, as rows of 64-bit words."""
-    out = np.empty((len(sketches), length // 8), np.uint64)
-    for k, sketch in enumerate(sketches):
-        out[k] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, length // 8), axis=0)
-    return out
+def _families(parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of the sets that shared parts connect, when each set leaves out its most common parts."""
+    # Few parts have many texts, so only their sizes are kept and joined.
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_GROUP)
+    sized = spread_join(parts, small(materialize(sizes.withColumnRenamed("part", "_part"))), "part", "_part", "left").drop("_part")
+    common_first = Window.partitionBy("set").orderBy(F.desc_nulls_last("size"), "part")
+    kept = materialize(sized.join(sets.select("set", "spare"), "set").withColumn("_rank", F.row_number().over(common_first))
+                       .where("_rank > spare").select("part", "set", "size"))
 
+    few = kept.where("size IS NULL").groupBy("part").agg(F.collect_set("set").alias("all"))
+    few = few.where(F.size("all") > 1).select(F.array_min("all").alias("a"), F.explode("all").alias("b"))
+    many = kept.where("size IS NOT NULL")
+    least = many.groupBy("part").agg(F.min("set").alias("a")).withColumnRenamed("part", "_part")
+    many = spread_join(many, small(materialize(least)), "part", "_part").select("a", F.col("set").alias("b"))
+    return connected_components(few.union(many))
 
-def _in_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs of sets that their sizes and short sketches don't rule out."""
-
-    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (batch.column(k).to_numpy() for k in (2, 4))
-            x, y = (np.array(batch.column(k).to_pylist(), object) for k in (3, 5))
-            length = np.minimum([len(v) for v in x], [len(v) for v in y]) if len(x) else np.zeros(0, int)
-            fits = np.zeros(len(x), bool)
-            for size in np.unique(length):
-                own = length == size
-                fits[own] = _fits(one[own], two[own], _folded(x[own], size), _folded(y[own], size), percent)
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(fits)) for c in batch.columns[:2]], ["a", "b"])
-
-    return _with_both(pairs, sets, "n_shingles", "sketch").mapInArrow(rule_out, "a long, b long")
 
+def linked_sets(names: np.ndarray, items: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all sets which links connect, without a pair that others connect already.
 
-def _across(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs in reach among (part, size, set, component) rows that share a part but no component."""
-
-    def compare(group: pa.Table) -> pa.Table:
-        name, of, block, size = (group.column(c).to_numpy() for c in ("set", "component", "block", "n_shingles"))
-        sketch = group.column("sketch").to_pylist()
-        sketch = _folded(sketch, min(map(len, sketch)))
-        within = group.column("one")[0].as_py() == group.column("two")[0].as_py()
-        a, b = [name[:0]], [name[:0]]
-        for k in range(len(name) - 1):
-            rest = slice(k + 1, None)
-            near = _fits(size[k], size[rest], sketch[k], sketch[rest], percent) & (of[rest] != of[k])
-            near &= within | (block[rest] != block[k])
-            b.append(name[rest][near])
-            a.append(np.full(len(b[-1]), name[k]))
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-    rows = (spread_join(parts, sets.select(F.col("set").alias("_set"), "n_shingles", "sketch"), "set", "_set")
-            .withColumn("block", F.pmod(F.xxhash64("set"), blocks))
-            .withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-            .select("part", "set", "component", "n_shingles", "sketch", "block",
-                    F.least("block", "_with").alias("one"), F.greatest("block", "_with").alias("two")))
-    return rows.groupBy("part", "one", "two").applyInArrow(compare, "a long, b long").distinct()
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The (a, b) pairs of sets that are similar enough, compared on their whole shingles."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("_set")).distinct()
-    needed = spread_join(sets.select("set", "doc"), needed, "set", "_set", "left_semi")
+    Sets of one block are not compared if there are two blocks.
+    """
+    sizes = np.array([len(x) for x in items])
+    order = np.argsort(sizes, kind="stable")
+    names, items, block, sizes = names[order], [items[k] for k in order], block[order], sizes[order]
+    bits = min(max(SKETCH_BITS[0], 1 << int(sizes[-1] - 1).bit_length()), SKETCH_BITS[1])
+    sketch = np.stack([short_sketch(x, bits) for x in items])
+    within = (block == block[0]).all()
+    ends = np.searchsorted(sizes, 100 * sizes // percent, "right")  # larger sets are not similar
+    group, links = np.arange(len(items)), []
+    for k, end in enumerate(ends.tolist()):
+        rest = k + 1 + np.flatnonzero((group[k + 1:end] != group[k]) & (within | (block[k + 1:end] != block[k])))
+        differ = np.bitwise_count(sketch[rest] ^ sketch[k]).sum(-1, dtype=np.int64)
+        for other in rest[differ * (100 + percent) <= (sizes[rest] + sizes[k]) * (100 - percent)].tolist():
+            if group[other] == group[k]:
+                continue
+            both = np.concatenate([items[k], items[other]])
+            both.sort(kind="stable")
+            common = int((both[1:] == both[:-1]).sum())
+            if 100 * common >= percent * (len(both) - common):
+                links.append((int(names[k]), int(names[other])))
+                group[group == group[other]] = group[k]
+    return links
+
+
+def _links(families: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b) links that connect the near-copies of each family, compared on their whole shingles."""
+    members = materialize(spread_join(sets, families, "set", "node").select("set", "doc", "n_shingles", F.col("component").alias("family")))
+    rows, total = F.count(F.lit(1)), F.sum("n_shingles")
+    blocks = members.groupBy("family").agg(F.greatest(
+        F.least(F.ceil(rows / BLOCK_ROWS), F.lit(MANY_BLOCKS)), F.ceil(rows / MOST_ROWS), F.ceil(total / MOST_SHINGLES)).alias("blocks"))
+    blocks = blocks.where("blocks > 1").withColumnRenamed("family", "_family")
+    needed = (spread_join(members, small(materialize(blocks)), "family", "_family", "left")
+              .select("set", "doc", "family", F.coalesce("blocks", F.lit(1)).cast("long").alias("blocks")))
 
     def items_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             expected = batch.column(0).to_pylist()
-            for row, words in word_hashes(batch.column(1).to_pylist()):
-                items = shingles(words, width)
-                if set_name(items) == expected[row]:  # another row may have the same doc_id
-                    yield pa.RecordBatch.from_arrays([pa.array([expected[row]]), pa.array([items.tobytes()], pa.binary())],
-                                                     ["set", "items"])
+            rows, items = [], []
+
+            def found() -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([*(c.take(pa.array(rows, pa.int64())) for c in batch.columns[:3]), pa.array(items, pa.binary())],
+                                                  ["set", "family", "blocks", "items"])
+
+            for row, words in word_hashes(batch.column(3).to_pylist()):
+                own = shingles(words, width)
+                if set_name(own) == expected[row]:  # another row may have the same doc_id
+                    rows.append(row)
+                    items.append(own.tobytes())
+                if len(rows) == SENT_ROWS:
+                    yield found()
+                    rows, items = [], []
+            yield found()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
+    def compare(group: pa.Table) -> pa.Table:
+        names, first = np.unique(group.column("set").to_numpy(), return_index=True)  # rows may repeat
+        items = group.column("items")
+        links = linked_sets(names, [np.frombuffer(items[int(k)].as_buffer(), np.uint64) for k in first],
+                            group.column("block").to_numpy()[first], percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    items = materialize(texts.join(small(materialize(needed)), F.col("doc_id") == F.col("doc")).select("set", "text")
-                        .mapInArrow(items_of, "set long, items binary"))
-    return _with_both(pairs, items, "items").mapInArrow(compare, "a long, b long")
+    items = (texts.join(small(materialize(needed), NEEDED_ROWS), F.col("doc_id") == F.col("doc")).select("set", "family", "blocks", "text")
+             .mapInArrow(items_of, "set long, family long, blocks long, items binary")
+             .withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+             .withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("set", "items", "family", "block", F.least("block", "_with").alias("one"), F.greatest("block", "_with").alias("two")))
+    return items.groupBy("family", "one", "two").applyInArrow(compare, "a long, b long")
 
 
 def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -302,44 +309,15 @@ def near_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     of both. Returns one row per document: doc_id, n_shingles and component_id, the smallest doc_id
     reachable by links. Null and empty texts and documents without a doc_id are linked with nothing.
     """
-    own = materialize(_text_sets(docs.select("doc_id", "text"), width))
+    own = materialize(_text_sets(docs.select("doc_id", "text"), width, percent))
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    parts = materialize(_shared_parts(texts, width, percent, max(4096, own.count() // 64)).distinct())
-
-    sets = materialize(own.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc")))
-
-    # The most typical text of a group shares the most parts with others. Few parts have many texts, so
-    # only their sizes and centres are kept and joined.
-    degree = parts.groupBy("set").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("set", "_set")
-    large = (spread_join(parts, degree, "set", "_set").groupBy("part")
-             .agg(F.count(F.lit(1)).alias("size"), F.max_by("set", F.struct("degree", "set")).alias("centre"))
-             .where(F.col("size") > SMALL_GROUP).withColumnRenamed("part", "_part"))
-    sized = materialize(spread_join(parts, small(materialize(large)), "part", "_part", "left").drop("_part"))
-    few = sized.where("size IS NULL").groupBy("part").agg(F.collect_set("set").alias("all"))
-    together = few.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
-    stars = sized.where("set != centre")
-    many = sized.where("size IS NOT NULL").drop("centre")
-    # Linked texts share two parts. If one of them is in a larger group, the pair is met there at the latest.
-    pairs = (together.union(stars.select(F.least("set", "centre"), F.greatest("set", "centre")))
-             .groupBy("a", "b").count().where("count > 1").select("a", "b"))
-    links = materialize(_verified(materialize(_in_reach(pairs, sets, percent)), texts, sets, width, percent))
-    components = connected_components(links)
-
-    # Only parts whose texts are not all in one group can give links that matter.
-    many = materialize(spread_join(many, components, "set", "node", "left")
-                       .withColumn("component", F.coalesce("component", "set")).drop("node"))
-    apart = (many.groupBy("part").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-             .where("_low != _high").select(F.col("part").alias("_part")))
-    apart = small(materialize(apart))
-    across = materialize(_across(spread_join(many, apart, "part", "_part", "left_semi"), sets, percent))
-    more = materialize(_verified(across, texts, sets, width, percent))
-    if more.limit(1).count():
-        components = connected_components(links.union(more))
-
-    first = own.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("least"))
-    of = materialize(spread_join(first, components, "set", "node", "left").select(
-        F.col("set").alias("_set"), "least", F.coalesce("component", "set").alias("component")))
-    least = of.groupBy("component").agg(F.min("least").alias("component_id")).withColumnRenamed("component", "_c")
-    of = spread_join(of, least, "component", "_c").select("_set", "component_id")
-    return (spread_join(own, of, "set", "_set", "left")
+    sets = materialize(own.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set", "n_shingles", "spare").agg(F.min("doc_id").alias("doc")))
+    parts = materialize(_shared_parts(texts, width, percent, max(2048, own.count() // 2048)).distinct())
+    components = connected_components(_links(_families(parts, sets), texts, sets, width, percent))
+
+    of = materialize(spread_join(sets, components, "set", "node").select("set", "doc", "component"))
+    least = of.groupBy("component").agg(F.min("doc").alias("component_id")).withColumnRenamed("component", "_c")
+    linked = spread_join(of, least, "component", "_c").select("set", "component_id")
+    alone = sets.join(linked, "set", "left").select(F.col("set").alias("_set"), F.coalesce("component_id", "doc").alias("component_id"))
+    return (spread_join(own, alone, "set", "_set", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

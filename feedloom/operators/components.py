@@ -8,11 +8,13 @@ edges, stored in the shared folder; no component or neighbourhood is ever gather
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import spread_join
-from feedloom.storage import materialize
+from feedloom.storage import shared_root, write_parquet
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -29,7 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = (edges.where("a IS NOT NULL AND b IS NOT NULL AND a != b")
              .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
-    edges, before = materialize(edges), None
+    # Read from files, edges have their real size. Spark multiplies the sizes that it expects of joined
+    # tables, also over checkpoints, and the numbers would grow beyond all bounds over the rounds.
+    folder = f"{shared_root(edges.sparkSession)}/feedloom/components/{uuid.uuid4().hex}"
+    edges, before, rounds = write_parquet(edges, f"{folder}/0"), None, 0
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other") % (1 << 31))).first()
         if state[0] == 0 or state == before:
@@ -42,5 +47,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (small.select("node", F.col("least").alias("other"))
                  .union(small.select(F.col("other").alias("node"), F.col("least").alias("other")))
                  .where("node != other").distinct())
-        edges = materialize(small)
+        rounds += 1
+        edges = write_parquet(small, f"{folder}/{rounds}")
     return edges.select("node", F.col("other").alias("component")).union(edges.select("other", "other").distinct())

@@ -185,6 +185,31 @@ def test_near_copies_where_a_task_meets_none(spark):
         assert got == brute_groups(texts, 5, 80)
 
 
+def test_texts_without_a_common_shingle_share_no_part():
+    rng = np.random.default_rng(7)
+    keys = [near_texts.Parts(85).keys(np.unique(rng.integers(0, 1 << 63, 60, dtype=np.uint64))) for _ in range(400)]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
+def test_links_of_a_large_group_are_no_more_than_its_texts():
+    rng = np.random.default_rng(8)
+    base = np.arange(1, 201, dtype=np.uint64) << np.uint64(40)
+    sets = [np.unique(np.concatenate([rng.permutation(base)[:190], rng.integers(0, 1 << 40, 6, dtype=np.uint64)])) for _ in range(120)]
+    names = np.arange(len(sets))
+
+    def groups(links):
+        root = list(names)
+        for a, b in links:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(np.flatnonzero(np.array(root) == r).tolist()) for r in root}
+
+    every = [(a, b) for a in names for b in names[a + 1:]
+             if 100 * (same := len(np.intersect1d(sets[a], sets[b]))) >= 85 * (len(sets[a]) + len(sets[b]) - same)]
+    links = near_texts.linked_sets(names, sets, np.zeros(len(sets), int), 85)
+    assert groups(links) == groups(every)
+    assert len(links) < len(sets) < len(every)
+
+
 def test_packing_keeps_every_id_once(spark, docs):
     rows = packing.pack_documents(docs.where("doc_id IS NOT NULL AND doc_id > 0"), capacity=64, piece=16, group_tokens=2000).collect()
     encoding = packing.byte_bpe()
