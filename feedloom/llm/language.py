@@ -11,10 +11,12 @@ in one pass and in bounded memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,17 +51,17 @@ class LanguageModel:
 
 def _shares(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Hashed n-grams of each text and their shares."""
-    found: list[list[np.ndarray]] = [[] for _ in texts]
+    found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
     for rows, starts, data in letter_blocks(texts):
-        ends = [*starts[1:], len(data)]
-        for bucket, valid in letter_grams(data, GRAM_LENGTHS, BUCKET_BITS):
-            for row, a, b in zip(rows, starts, ends, strict=True):
-                found[row].append(bucket[a:b][valid[a:b]])
-    out = []
-    for parts in found:
-        ids, counts = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.int64), return_counts=True)
-        out.append((ids, counts / max(1, counts.sum())))
-    return out
+        grams = list(letter_grams(data, GRAM_LENGTHS, BUCKET_BITS))
+        for row, a, b in zip(rows, starts, [*starts[1:], len(data)], strict=True):
+            # Counted piece by piece: the n-grams themselves take several times the memory.
+            ids, counts = np.unique(np.concatenate([found[row][0], *(bucket[a:b][valid[a:b]] for bucket, valid in grams)]), return_counts=True)
+            counts = counts.astype(float)
+            before = np.searchsorted(ids, found[row][0])
+            counts[before] += found[row][1] - 1
+            found[row] = ids, counts
+    return [(ids, counts / max(1, counts.sum())) for ids, counts in found]
 
 
 def _separate(rows: list[tuple[np.ndarray, np.ndarray]], sides: np.ndarray, cost: float = 10.0,
@@ -92,15 +94,31 @@ def fit_language(labelled: DataFrame, per_language: int = 800,
     """Fit on (text, lang) rows with a language and a text; about ``per_language`` of each are used.
 
     The rows are drawn by a hash of the text, in one pass over the labels and one over the texts. Equal
-    texts count once, so copies neither exceed the bound nor dominate the fit.
+    texts count once, so copies neither exceed the bound nor dominate the fit. One task trains on them,
+    and only the model leaves it.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     counts = labelled.groupBy("lang").count()
     share = small(counts.select(F.col("lang").alias("_lang"), (F.lit(float(per_language)) / F.col("count")).alias("_share")))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     sample = labelled.join(share, F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("lang", "text").distinct()
-    rows = sorted(map(tuple, sample.collect()))  # bounded by per_language for each language
-    return train_language([r[1] for r in rows], [r[0] for r in rows], families)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        model = train_language([r[1] for r in rows], [r[0] for r in rows], families)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([list(model.families.items())], pa.map_(pa.string(), pa.list_(pa.string()))),
+            pa.array([model.pairs], pa.list_(pa.list_(pa.string()))),
+            pa.array([model.weights.tobytes()], pa.binary()),
+            pa.array([model.bias], pa.list_(pa.float64()))], ["families", "pairs", "weights", "bias"])
+
+    # The sample is bounded by per_language for each language.
+    found = sample.repartition(1).mapInArrow(
+        train, "families map<string, array<string>>, pairs array<array<string>>, weights binary, bias array<double>").first()
+    if not found:
+        return train_language([], [], families)
+    weights = np.frombuffer(found["weights"], np.float32).reshape(1 << BUCKET_BITS, len(found["pairs"]))
+    return LanguageModel(found["families"], [tuple(p) for p in found["pairs"]], weights, np.array(found["bias"], float))
 
 
 def train_language(texts: list[str], langs: list[str], families: dict[str, tuple[str, ...]] | None = None) -> LanguageModel:

@@ -1,6 +1,7 @@
 """Language, toxicity, likelihood, near-copies, packing and mixing of small documents that the tests build."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -58,6 +59,21 @@ def test_languages_of_held_out_texts(spark, docs):
     assert language.identify_language(docs.limit(0), model).count() == 0
 
 
+def test_languages_are_fitted_in_a_task(spark, docs, monkeypatch):
+    rows = sorted({(r.lang, r.text) for r in docs.collect() if r.lang and r.text is not None})
+    expected = language.train_language([t for _, t in rows], [lang for lang, _ in rows])
+    train, session = language.train_language, os.getpid()
+
+    def elsewhere(*args):
+        assert os.getpid() != session
+        return train(*args)
+
+    monkeypatch.setattr(language, "train_language", elsewhere)
+    model = language.fit_language(docs)  # so few texts are all used
+    assert (model.families, model.pairs) == (expected.families, expected.pairs)
+    assert np.array_equal(model.weights, expected.weights) and np.array_equal(model.bias, expected.bias)
+
+
 def test_toxicity_catches_misspelt_words_in_long_texts(spark):
     rng = random.Random(2)
     insults = ["dolt", "nitwit", "dunderhead"]  # mild words that stand for real insults
